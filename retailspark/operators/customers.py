@@ -226,12 +226,12 @@ def customer_profile(lines: DataFrame, compat_first_time: bool = False) -> DataF
 def churn_bands(profile: DataFrame) -> DataFrame:
     """Band 0-3 by how many sample standard deviations recency lies above
     its mean, with the three cut-offs on every row."""
-    stats = profile.agg(F.struct(F.avg("recency").alias("m"),
-                                 F.stddev_samp("recency").alias("s"))).scalar()
-    cuts = [stats["m"] + F.lit(float(i)) * stats["s"] for i in (1, 2, 3)]
+    stats = profile.agg(F.struct(F.avg("recency").alias("m"), F.stddev_samp("recency").alias("s")))
+    withst = profile.withColumn("_st", stats.scalar())
+    cuts = [F.col("_st.m") + F.lit(float(i)) * F.col("_st.s") for i in (1, 2, 3)]
     r = F.col("recency")
     band = F.when(r <= cuts[0], 0).when(r <= cuts[1], 1).when(r <= cuts[2], 2).otherwise(3)
-    return profile.select(
+    return withst.select(
         "CustomerID", "recency", band.cast("int").alias("band"),
         *[c.cast("double").alias(f"cut{i}") for i, c in enumerate(cuts, start=1)],
     )
@@ -244,20 +244,24 @@ def recency_density(profile: DataFrame, points: int = 200) -> DataFrame:
     Recency values are first counted per distinct value, so the kernel sum
     costs ``points`` rows per distinct value, not per customer.
     """
-    st = profile.agg(F.struct(
+    stats = profile.agg(F.struct(
         F.count("recency").cast("double").alias("n"), F.stddev_samp("recency").alias("s"),
         F.min("recency").cast("double").alias("lo"), F.max("recency").cast("double").alias("hi"),
-    )).scalar()
-    h = st["s"] * F.pow(st["n"], F.lit(-0.2))
-    step = (st["hi"] - st["lo"]) / F.lit(float(max(points - 1, 1)))
+    ))
     values = profile.filter(F.col("recency").isNotNull()) \
-        .groupBy("recency").agg(F.count(F.lit(1)).alias("c"))
+        .groupBy("recency").agg(F.count(F.lit(1)).alias("c")) \
+        .withColumn("_st", stats.scalar())
+    n, lo = F.col("_st.n"), F.col("_st.lo")
+    h = F.col("_st.s") * F.pow(n, F.lit(-0.2))
+    step = (F.col("_st.hi") - lo) / F.lit(float(max(points - 1, 1)))
     grid = values.select(
-        "recency", "c", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
-    x = st["lo"] + F.col("point") * step
+        "recency", "c", "_st", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
+    x = lo + F.col("point") * step
     kernel = F.exp(-F.pow((x - F.col("recency")) / h, 2) / 2) / (h * F.lit(math.sqrt(2 * math.pi)))
-    return grid.groupBy("point").agg((F.sum(F.col("c") * kernel) / st["n"]).alias("density")) \
-        .select(F.col("point").cast("int").alias("point"), x.alias("x"), "density")
+    return grid.groupBy("point").agg(
+        (F.sum(F.col("c") * kernel) / F.first(n)).alias("density"),
+        F.first(x).alias("x"),
+    ).select(F.col("point").cast("int").alias("point"), "x", "density")
 
 
 def correlation_matrix(profile: DataFrame, cols: list[str] | None = None) -> DataFrame:

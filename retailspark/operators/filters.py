@@ -13,22 +13,32 @@ from pyspark.sql import functions as F
 from retailspark.schema import ANONYMOUS_CUSTOMER, NON_MERCHANDISE_CODES
 
 
+def _with_stats(df: DataFrame, stats) -> DataFrame:
+    """Attach a one-row statistics struct to every row as ``_st``.
+
+    The scalar subquery appears once in the plan, however many of its fields
+    the caller uses; Spark runs it once and treats it as a constant.
+    """
+    return df.withColumn("_st", stats.scalar())
+
+
 def iqr_filter(df: DataFrame, col: str = "total_spend", k: float = 1.5) -> DataFrame:
     """Rows strictly inside ``(p25 - k*IQR, p75 + k*IQR)``; quartiles are
     interpolated; rows on a fence are dropped; zero spread keeps every row."""
-    q = df.agg(F.percentile(F.col(col), F.array(F.lit(0.25), F.lit(0.75)))).scalar()
-    p25, p75 = q[0], q[1]
+    stats = df.agg(F.percentile(F.col(col), F.array(F.lit(0.25), F.lit(0.75))).alias("q"))
+    p25, p75 = F.col("_st")[0], F.col("_st")[1]
     iqr = p75 - p25
     x = F.col(col)
     inside = (x > p25 - F.lit(k) * iqr) & (x < p75 + F.lit(k) * iqr)
-    return df.filter((iqr == 0) | inside)
+    return _with_stats(df, stats).filter((iqr == 0) | inside).drop("_st")
 
 
 def zscore_filter(df: DataFrame, col: str = "total_spend", limit: float = 3.0) -> DataFrame:
     """Rows with ``|x - mean| / population sd < limit``; zero deviation keeps all."""
-    st = df.agg(F.struct(F.avg(col).alias("m"), F.stddev_pop(col).alias("s"))).scalar()
-    z = F.abs(F.col(col) - st["m"]) / st["s"]
-    return df.filter((st["s"] == 0) | (z < F.lit(limit)))
+    stats = df.agg(F.struct(F.avg(col).alias("m"), F.stddev_pop(col).alias("s")))
+    m, s = F.col("_st.m"), F.col("_st.s")
+    z = F.abs(F.col(col) - m) / s
+    return _with_stats(df, stats).filter((s == 0) | (z < F.lit(limit))).drop("_st")
 
 
 def merchandise_only(lines: DataFrame, codes: list[str] | None = None) -> DataFrame:

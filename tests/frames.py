@@ -16,7 +16,7 @@ def _norm_value(v, digits: int):
         return None
     if isinstance(v, (np.floating, float)):
         f = float(v)
-        if f == 0:
+        if abs(f) < 1e-9:
             return 0.0
         mag = math.floor(math.log10(abs(f)))
         return round(f, max(digits - 1 - mag, 0)) if mag < digits else float(f"{f:.{digits}g}")
