@@ -54,10 +54,12 @@ def association_rules(itemsets: DataFrame, min_lift: float = 1.0,
     ``supp(Z) / (supp(A) * supp(C))`` so that it is exactly symmetric.
     """
     sets = itemsets.filter(F.col("size") >= 2)
-    mask = F.explode(F.sequence(F.lit(1), F.shiftleft(F.lit(1), F.col("size")) - 2)).alias("_mask")
+    top = (F.pow(F.lit(2), F.col("size")) - 2).cast("long")
+    mask = F.explode(F.sequence(F.lit(1).cast("long"), top)).alias("_mask")
     splits = sets.select(*keys, "itemset", "support", mask)
+
     def in_a(x, i):
-        return F.shiftright(F.col("_mask"), i).bitwiseAND(F.lit(1)) == 1
+        return F.pmod(F.floor(F.col("_mask") / F.pow(F.lit(2), i)), F.lit(2)) == 1
 
     splits = splits.select(
         *keys, "support",

@@ -100,9 +100,10 @@ def elbow(curves: DataFrame, threshold: float = 5.0, key: str = "curve_id") -> D
     })
     t = F.lit(threshold)
     # Step 2 test on the curvature ratios (only rows that have r).
-    bad_r = F.when(F.col("r").isNotNull() & ~(F.lit(100.0) * F.col("r") / F.col("_r1") <= t), 1).otherwise(0)
+    bad_r = F.when(F.col("r").isNotNull() & ~(F.lit(100.0) * F.try_divide(F.col("r"), F.col("_r1")) <= t), 1) \
+        .otherwise(0)
     # Step 3 test on slope ratios, with IEEE semantics when s[1] = 0.
-    ratio_s = F.when(F.col("_s1") != 0, F.lit(100.0) * F.col("s") / F.col("_s1") <= t) \
+    ratio_s = F.when(F.col("_s1") != 0, F.lit(100.0) * F.try_divide(F.col("s"), F.col("_s1")) <= t) \
         .otherwise(F.col("s") < 0)
     bad_s = F.when(F.col("s").isNotNull() & ~ratio_s, 1).otherwise(0)
     c = c.withColumns({
