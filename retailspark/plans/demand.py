@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailspark.operators import demand, filters
+from retailspark.operators import demand, filters, forecasting
 from retailspark.operators.cleaning import drop_defects
 from retailspark.plans.cleaning import CLEANED_LINES_CTE, cleaned_lines
 from retailspark.plans.reports import TRIMMED_CTE
@@ -315,3 +315,34 @@ def demand_features_job(spark: SparkSession, root: str, out_dir: str | None = No
 def minmax_table(spark: SparkSession, root: str) -> DataFrame:
     feat = demand_feature_frame(cleaned_lines(spark, root), holiday_table(spark, root))
     return demand.minmax_scale(feat, _SCALED)
+
+
+def lag_selection_table(spark: SparkSession, root: str) -> DataFrame:
+    """Backtest scores of lag features 3, 6, 9 and 12 for a tree and a boosted model."""
+    return forecasting.select_lag(net_demand_table(spark, root).persist(), (3, 6, 9, 12), "total_qty", 5)
+
+
+def sma_selection_table(spark: SparkSession, root: str) -> DataFrame:
+    """Backtest scores of lagged moving averages of 1 to 15 days."""
+    return forecasting.select_sma(net_demand_table(spark, root).persist(), range(1, 16), "total_qty", 5)
+
+
+FORECAST_FEATURES = ["cluster_0", "cluster_1", "cluster_2", "cluster_3", "dayofweek", "month", "dayofmonth",
+                     "is_holiday", "sma_total_qty_7", "lag_total_unique_item_6", "lag_refund_sales_12",
+                     "lag_free_qty_16", "lag_total_sales_6"]
+
+
+def forecaster_table(spark: SparkSession, root: str) -> DataFrame:
+    """Searched boosted forecast of total_qty on the test days, with the
+    training-mean baseline beside it."""
+    feat = demand_feature_frame(cleaned_lines(spark, root), holiday_table(spark, root)).persist()
+    # Segment traffic is a same-day count: shift it one row so no feature sees the forecast day.
+    shifted = demand.with_lags(feat, {f"cluster_{c}": 1 for c in range(DEFAULT_SEGMENTS)})
+    cols = [f"lag_cluster_{c}_1" for c in range(DEFAULT_SEGMENTS)] + FORECAST_FEATURES[DEFAULT_SEGMENTS:]
+    preds, _ = forecasting.fit_forecaster(shifted, cols, "total_qty", draws=3, splits=5)
+    return preds
+
+
+def country_forecast_table(spark: SparkSession, root: str) -> DataFrame:
+    """One forecaster per country series with its baseline and error metrics."""
+    return forecasting.forecast_by_series(country_series(spark, root), "Country", "total_qty")

@@ -89,8 +89,10 @@ def daily_landing_load(raw: DataFrame, out: str, first_day: dt.date | None = Non
     cleaned = todo.join(lookup, ["StockCode", "landed_date"], "left") \
         .withColumn("Description", F.coalesce("_canon", "Description")) \
         .select(*CLEAN_COLUMNS).withColumn("run_date", F.col("landed_date"))
-    cleaned.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("run_date").parquet(out)
+    # Rebalance by day: adaptive execution splits a heavy day over several
+    # tasks and merges light ones, so each day lands in few, full files.
+    cleaned.hint("rebalance", "run_date").write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(out)
     days = todo.agg(F.max("landed_date").alias("day"))
     days.filter(F.col("day").isNotNull()).write.mode("append").parquet(os.path.join(out, MARKER))
     return spark.read.parquet(out).select(*CLEAN_COLUMNS, "run_date")

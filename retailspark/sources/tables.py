@@ -25,3 +25,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def read_invoice_lines(spark: SparkSession, root: str) -> DataFrame:
     """Landed invoice lines with the source columns in table order."""
     return read_table(spark, root, "invoice_lines").select(*RAW_COLUMNS)
+
+
+def read_lines(spark: SparkSession, path: str, run_date=None) -> DataFrame:
+    """Published cleaned lines, optionally one run date only; the date filter
+    prunes the ``run_date=`` partition folders before any file is opened."""
+    from pyspark.sql import functions as F
+
+    df = spark.read.parquet(path)
+    if run_date is not None:
+        df = df.filter(F.col("run_date") == F.lit(str(run_date)).cast("date"))
+    return df
