@@ -57,8 +57,7 @@ def basket_analysis(lines: DataFrame, out_dir: str, min_support: float = 0.005)
         .transform(lambda d: filters.iqr_filter(d, "total_spend", 1.5)) \
         .transform(lambda d: filters.zscore_filter(d, "total_spend", 3.0)) \
         .transform(filters.merchandise_only)
-    b = basket.baskets(trimmed)
-    sets = basket.frequent_itemsets(b, min_support)
+    sets = basket.frequent_itemsets(basket.baskets(trimmed), min_support)
     sets_path = os.path.join(out_dir, "itemsets")
     sets.write.mode("overwrite").parquet(sets_path)
     sets = lines.sparkSession.read.parquet(sets_path)
