@@ -132,7 +132,7 @@ def rfm(lines: DataFrame) -> DataFrame:
         F.count_distinct("InvoiceNo").alias("frequency"),
         F.sum("total_spend").alias("monetary"),
     )
-    return recency(lines).join(fm, "CustomerID", "inner") \
+    return fm.join(recency(lines), "CustomerID", "left") \
         .select("CustomerID", "recency", "frequency", "monetary")
 
 
@@ -188,7 +188,8 @@ def mean_time_interval(lines: DataFrame) -> DataFrame:
     headers = invoice_headers(lines)
     seq = _sequenced_headers(headers)
     rec = _recency_from(seq, _latest_header_time(headers))
-    return rec.join(_interval_from(seq), "CustomerID", "left").select(
+    ids = lines.groupBy("CustomerID").agg(F.count(F.lit(1)).alias("_n")).select("CustomerID")
+    return ids.join(rec, "CustomerID", "left").join(_interval_from(seq), "CustomerID", "left").select(
         "CustomerID",
         F.coalesce(F.col("_mti"), F.col("recency").cast("double")).alias("mean_time_interval"),
     )

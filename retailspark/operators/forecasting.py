@@ -27,19 +27,22 @@ CALENDAR = ["dayofweek", "month", "dayofmonth"]
 
 # Search space of the boosted regressor: setting -> candidate values.
 GBT_REGRESSOR_GRID = {
-    "maxIter": [20, 40, 80],
-    "maxDepth": [3, 5, 8],
-    "stepSize": [0.05, 0.1, 0.2, 0.3],
+    "maxIter": [10, 20, 30],
+    "maxDepth": [3, 4, 5],
+    "stepSize": [0.1, 0.2, 0.3],
     "subsamplingRate": [0.8, 1.0],
 }
 
+# Trees of the boosted model in the feature-selection backtests.
+BACKTEST_TREES = 10
+
 
 def _regressor(kind: str, params: dict | None = None, seed: int = 0):
     if kind == "tree":
         return DecisionTreeRegressor(featuresCol="_x", labelCol="_y", predictionCol="_p", seed=seed,
                                      **(params or {}))
     return GBTRegressor(featuresCol="_x", labelCol="_y", predictionCol="_p", seed=seed,
-                        **({"maxIter": 20} | (params or {})))
+                        **({"maxIter": BACKTEST_TREES, "maxDepth": 4} | (params or {})))
 
 
 def _fit_predict(train: DataFrame, test: DataFrame, features: list[str], target: str, kind: str,
@@ -65,18 +68,21 @@ def backtest(series: DataFrame, features: list[str], target: str = "total_qty",
     Rows with a null feature are dropped first; folds never train on rows
     after their test block.
     """
-    data = series.dropna(subset=features + [target]).persist()
-    folds = demand.expanding_folds(data, splits).persist()
-    results = []
-    for f in range(1, splits + 1):
-        fold = folds.filter(F.col("fold") == f)
-        train = data.join(fold.filter(F.col("role") == "train").select("day"), "day")
-        test = data.join(fold.filter(F.col("role") == "test").select("day"), "day")
+    data = series.dropna(subset=features + [target])
+    folds = demand.expanding_folds(data, splits)
+    cols = ["day", target, *features]
+    labelled = data.select(*cols).join(folds, "day").persist()
+
+    def run(f):
+        fold = labelled.filter(F.col("fold") == f)
+        train, test = fold.filter(F.col("role") == "train"), fold.filter(F.col("role") == "test")
         if train.isEmpty() or test.isEmpty():
-            continue
-        results.append(_scores(_fit_predict(train, test, features, target, kind, params)))
-    folds.unpersist()
-    data.unpersist()
+            return None
+        return _scores(_fit_predict(train, test, features, target, kind, params))
+
+    with ThreadPoolExecutor(max_workers=splits) as pool:
+        results = [r for r in pool.map(run, range(1, splits + 1)) if r is not None]
+    labelled.unpersist()
     if not results:
         return {"r2": None, "rmse": None, "mae": None}
     return {k: float(np.mean([r[k] for r in results if r[k] is not None])) if any(
@@ -90,7 +96,7 @@ def lag_features(series: DataFrame, lag: int, cols=("total_qty", "total_sales",
 
 
 def select_lag(series: DataFrame, lags=(3, 6, 9, 12), target: str = "total_qty", splits: int = 5,
-               parallelism: int = 4) -> DataFrame:
+               parallelism: int = 2) -> DataFrame:
     """Backtest a decision tree and a boosted model for each lag."""
     jobs = [(lag, kind) for lag in lags for kind in ("tree", "gbt")]
 
@@ -105,7 +111,7 @@ def select_lag(series: DataFrame, lags=(3, 6, 9, 12), target: str = "total_qty",
 
 
 def select_sma(series: DataFrame, windows=range(1, 16), target: str = "total_qty", splits: int = 5,
-               parallelism: int = 4) -> DataFrame:
+               parallelism: int = 3) -> DataFrame:
     """Backtest a boosted model on each lagged moving-average window."""
     base = demand.calendar_features(series)
 

@@ -118,5 +118,5 @@ def current_customer_rfm(spark: SparkSession, out: str) -> DataFrame:
     freq = spark.read.parquet(os.path.join(out, "pairs")).groupBy("CustomerID") \
         .agg(F.count_distinct("InvoiceNo").alias("frequency"))
     mon = spark.read.parquet(os.path.join(out, "spend")).groupBy("CustomerID").agg(F.sum("spend").alias("monetary"))
-    return rec.join(freq, "CustomerID").join(mon, "CustomerID") \
+    return freq.join(mon, "CustomerID").join(rec, "CustomerID", "left") \
         .select("CustomerID", "recency", "frequency", "monetary")
