@@ -78,3 +78,50 @@ def rules_by_country_table(spark: SparkSession, root: str, min_support: float =
     b = basket.baskets(merch).join(countries, "InvoiceNo")
     return basket.rules_by_group(b, "Country", min_support) \
         .select("Country", "antecedents", "consequents", "support", "confidence", "lift")
+
+
+def _itemset_levels_sql(baskets_sql: str, min_support: float, max_size: int) -> str:
+    """Level-wise frequent itemsets over ``baskets_sql``: level k extends, within
+    each basket, the frequent (k-1)-itemsets by a larger frequent item."""
+    parts = [f"b AS ({baskets_sql})",
+             "n AS (SELECT count(*) AS total FROM b)",
+             f"minc AS (SELECT ceil({min_support} * total) AS c FROM n)",
+             "ex AS (SELECT InvoiceNo, unnest(items) AS item FROM b)",
+             "l1 AS (SELECT [item] AS s FROM ex GROUP BY item HAVING count(*) >= (SELECT c FROM minc))",
+             "fx AS (SELECT ex.InvoiceNo, ex.item FROM ex JOIN l1 ON l1.s = [ex.item])",
+             "h1 AS (SELECT InvoiceNo, [item] AS s FROM fx)"]
+    for k in range(2, max_size + 1):
+        parts.append(f"c{k} AS (SELECT h.InvoiceNo, list_append(h.s, fx.item) AS s FROM h{k - 1} h "
+                     f"JOIN fx ON fx.InvoiceNo = h.InvoiceNo AND fx.item > h.s[-1])")
+        parts.append(f"l{k} AS (SELECT s FROM c{k} GROUP BY s HAVING count(*) >= (SELECT c FROM minc))")
+        parts.append(f"h{k} AS (SELECT c{k}.InvoiceNo, c{k}.s FROM c{k} JOIN l{k} ON c{k}.s = l{k}.s)")
+    union = " UNION ALL ".join(
+        f"SELECT s FROM h{k}" for k in range(1, max_size + 1))
+    parts.append(f"allsets AS (SELECT s AS itemset, count(*) / any_value((SELECT total FROM n)) AS support, "
+                 f"CAST(len(s) AS INTEGER) AS size FROM ({union}) GROUP BY s)")
+    return "WITH " + ",\n".join(parts)
+
+
+# Frequent itemsets at support 0.005, for itemsets of up to eight items.
+FREQUENT_ITEMSETS_CTE = _itemset_levels_sql(BASKETS_SQL, 0.005, 8)
+
+FREQUENT_ITEMSETS_SQL = FREQUENT_ITEMSETS_CTE + "\nSELECT * FROM allsets"
+
+ASSOCIATION_RULES_SQL = FREQUENT_ITEMSETS_CTE + """,
+splits AS (
+  SELECT itemset, support, m.m AS mask FROM allsets, range(1, 256) m(m)
+  WHERE size >= 2 AND m.m < (1 << size) - 1),
+rules AS (
+  SELECT list_filter(itemset, lambda x, i: ((mask >> (i - 1)) & 1) = 1) AS antecedents,
+         list_filter(itemset, lambda x, i: ((mask >> (i - 1)) & 1) = 0) AS consequents, support
+  FROM splits)
+SELECT r.antecedents, r.consequents, r.support, r.support / a.support AS confidence,
+       r.support / (a.support * c.support) AS lift
+FROM rules r JOIN allsets a ON a.itemset = r.antecedents JOIN allsets c ON c.itemset = r.consequents
+WHERE r.support / (a.support * c.support) >= 1"""
+
+TOP_RULES_SQL = f"""WITH r AS ({ASSOCIATION_RULES_SQL})
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY lift DESC, support DESC, array_to_string(antecedents, '|'),
+                                 array_to_string(consequents, '|')) AS INTEGER) AS rank,
+         antecedents, consequents, support, confidence, lift FROM r) WHERE rank <= 20"""
