@@ -136,26 +136,39 @@ def rfm(lines: DataFrame) -> DataFrame:
         .select("CustomerID", "recency", "frequency", "monetary")
 
 
-def ticket_features(lines: DataFrame) -> DataFrame:
-    """Per customer: mean invoice spend, units and distinct items, rounded
-    half up to 2 places.
-
-    Spend is summed in whole millionths, so the means and their rounding do
-    not depend on the order in which partitions were added.
-    """
-    tickets = lines.groupBy("CustomerID", "InvoiceNo").agg(
+def _tickets(lines: DataFrame) -> DataFrame:
+    """One row per (customer, invoice): spend (double and exact millionths),
+    units and distinct items."""
+    return lines.groupBy("CustomerID", "InvoiceNo").agg(
+        F.sum("total_spend").alias("spend"),
         F.sum(micro_units("total_spend")).alias("spend_micros"),
         F.sum("Quantity").alias("units"),
         F.count_distinct("StockCode").alias("items"),
     )
+
+
+def _ticket_means(tickets: DataFrame) -> DataFrame:
     n = F.count(F.lit(1))
     return tickets.groupBy("CustomerID").agg(
+        n.alias("frequency"),
+        F.sum("spend").alias("monetary"),
         mean_half_up(F.sum("spend_micros"), n, MICROS).alias("mean_ticket_size"),
         mean_half_up(F.sum("units"), n).alias("mean_quantity"),
         mean_half_up(F.sum("items"), n).alias("mean_unique_item"),
     )
 
 
+def ticket_features(lines: DataFrame) -> DataFrame:
+    """Per customer: mean invoice spend, units and distinct items, rounded
+    half up to 2 places.
+
+    Spend is summed in whole millionths, so the means and their rounding do
+    not depend on the order in which partitions were added.
+    """
+    return _ticket_means(_tickets(lines)).select(
+        "CustomerID", "mean_ticket_size", "mean_quantity", "mean_unique_item")
+
+
 def monthly_features(lines: DataFrame, period: str = "month") -> DataFrame:
     """Per customer: mean invoices per month and mean of monthly mean line
     spend, rounded half up to 2 places.  ``period='month'`` merges the same
@@ -205,15 +218,13 @@ def customer_profile(lines: DataFrame, compat_first_time: bool = False) -> DataF
     headers = invoice_headers(lines)
     seq = _sequenced_headers(headers)
     rec = _recency_from(seq, _latest_header_time(headers))
-    fm = lines.groupBy("CustomerID").agg(
-        F.count_distinct("InvoiceNo").alias("frequency"),
-        F.sum("total_spend").alias("monetary"),
-    )
+    # Frequency, monetary value and the ticket means come from one
+    # per-(customer, invoice) aggregate.
+    base = _ticket_means(_tickets(lines))
     first_time = F.lit(0) if compat_first_time else \
         F.when(F.col("frequency") == 1, F.lit(1)).otherwise(F.lit(0))
-    prof = fm.join(rec, "CustomerID", "left") \
+    prof = base.join(rec, "CustomerID", "left") \
         .join(_interval_from(seq), "CustomerID", "left") \
-        .join(ticket_features(lines), "CustomerID", "left") \
         .join(monthly_features(lines), "CustomerID", "left")
     return prof.select(
         "CustomerID", "recency", "frequency", "monetary",
