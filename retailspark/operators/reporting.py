@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailspark.functions.expressions import whole_days_between
 from retailspark.schema import NON_PRODUCT_CODES
 
 GRAINS = ("hour", "day", "week", "month")

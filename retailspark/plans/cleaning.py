@@ -7,7 +7,6 @@ views named after the tables) and serve as independent checks in tests.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from retailspark.operators import cleaning
 from retailspark.sources.tables import read_invoice_lines

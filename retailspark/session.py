@@ -11,10 +11,15 @@ from pyspark.sql import SparkSession
 # shuffle sizes from runtime statistics, splits skewed join partitions, and
 # only turns a join into a broadcast when the measured side is below
 # ``spark.sql.adaptive.autoBroadcastJoinThreshold``.
+# ``spark.sql.shuffle.partitions`` is left to the cluster: set it generously
+# (several times the cores) and adaptive execution coalesces shuffle output
+# to the advisory size, while ``maxPartitionBytes`` bounds each scan split.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",

@@ -1,7 +1,6 @@
 import itertools
 
 import pytest
-from pyspark.sql import functions as F
 
 from retailspark.operators import basket
 
