@@ -230,3 +230,17 @@ def silhouette(scaled: DataFrame, labels: dict[int, DataFrame] | None = None,
     s = F.when(F.coalesce(F.col("own_n"), F.lit(0)) == 0, F.lit(0.0)) \
         .otherwise(F.coalesce(F.try_divide(F.col("b") - F.col("a"), F.greatest("a", "b")), F.lit(0.0)))
     return pc.groupBy("labelling").agg(F.avg(s).alias("silhouette"))
+
+
+def segment_summary(segmented: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """Per segment: customers, share of all customers and the mean of each
+    unscaled profile feature, in long form ``(cluster, feature, mean)`` plus
+    the size columns."""
+    cols = cols or PROFILE_FEATURES
+    per = segmented.groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("customers"), *[F.avg(F.col(c).cast("double")).alias(c) for c in cols])
+    total = F.sum("customers").over(Window.partitionBy())
+    per = per.withColumn("share", F.col("customers") / total)
+    return per.select("cluster", "customers", "share", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(c).alias("mean")) for c in cols])).alias("f")) \
+        .select(F.col("cluster").cast("int").alias("cluster"), "customers", "share", "f.feature", "f.mean")

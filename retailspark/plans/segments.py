@@ -92,6 +92,11 @@ def large_segments(spark: SparkSession, root: str) -> DataFrame:
 
 
 
+def segment_summary_table(spark: SparkSession, root: str) -> DataFrame:
+    """Size, share and mean profile of every automatic segment."""
+    return segmentation.segment_summary(segmented_profile(spark, root, automatic=True))
+
+
 def holdout_table(spark: SparkSession, root: str) -> DataFrame:
     return evaluation.holdout(customer_profile_table(spark, root)).select("CustomerID", "split")
 

@@ -90,3 +90,10 @@ def test_lagged_sma_uses_partial_windows(spark):
     for t in range(20):
         window = [v for v in range(t - 13, t - 6) if v >= 0]
         assert got[t] == (pytest.approx(sum(window) / len(window)) if window else None)
+
+
+def test_segment_summary_means(spark):
+    df = spark.createDataFrame([(1, 0, 2.0), (2, 0, 4.0), (3, 1, 10.0)], "CustomerID long, cluster int, recency double")
+    got = {(r["cluster"], r["feature"]): (r["customers"], r["share"], r["mean"])
+           for r in segmentation.segment_summary(df, ["recency"]).collect()}
+    assert got == {(0, "recency"): (2, 2 / 3, 3.0), (1, "recency"): (1, 1 / 3, 10.0)}
