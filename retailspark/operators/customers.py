@@ -27,17 +27,23 @@ from retailspark.schema import PROFILE_FEATURES
 
 def invoice_headers(lines: DataFrame) -> DataFrame:
     """One row per invoice: the earliest line's time and customer (ties to the
-    smallest customer), the number of lines and the signed spend."""
-    return lines.groupBy("InvoiceNo").agg(
-        F.min(F.struct("InvoiceDate", "CustomerID")).alias("_first"),
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("total_spend").alias("spend"),
-    ).select(
-        "InvoiceNo",
-        F.col("_first.InvoiceDate").alias("InvoiceDate"),
-        F.col("_first.CustomerID").alias("CustomerID"),
-        "lines", "spend",
+    smallest customer), the number of lines and the signed spend.
+
+    Two hash aggregations: per (invoice, time) the smallest customer, then per
+    invoice the customer at the earliest time, which is unique after the
+    first step, so no sort-based aggregation is needed.
+    """
+    per_time = lines.groupBy("InvoiceNo", "InvoiceDate").agg(
+        F.min("CustomerID").alias("_c"),
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("total_spend").alias("_s"),
     )
+    return per_time.groupBy("InvoiceNo").agg(
+        F.min("InvoiceDate").alias("InvoiceDate"),
+        F.min_by("_c", "InvoiceDate").alias("CustomerID"),
+        F.sum("_n").alias("lines"),
+        F.sum("_s").alias("spend"),
+    ).select("InvoiceNo", "InvoiceDate", "CustomerID", "lines", "spend")
 
 
 def _sequenced_headers(headers: DataFrame) -> DataFrame:
