@@ -169,9 +169,15 @@ def audit_lines(raw: DataFrame, huge_quantity: int = 60000, huge_price: float =
         "non_product_code": F.upper(F.col("StockCode")).isin(NON_PRODUCT_CODES),
         "odd_description": odd,
     }
-    rules = F.array_compact(F.array(*[
-        F.when(F.coalesce(tests[name], F.lit(False)), F.lit(name)) for name in AUDIT_RULES]))
-    return raw.withColumn("rules", rules).filter(F.size("rules") > 0)
+    broken = {name: F.coalesce(tests[name], F.lit(False)) for name in AUDIT_RULES}
+    any_broken = broken[AUDIT_RULES[0]]
+    for name in AUDIT_RULES[1:]:
+        any_broken = any_broken | broken[name]
+    # Plain boolean filter and array concatenation, no lambdas, so the whole
+    # projection stays in generated code; the list is built only for flagged rows.
+    empty = F.array().cast("array<string>")
+    rules = F.concat(*[F.when(broken[name], F.array(F.lit(name))).otherwise(empty) for name in AUDIT_RULES])
+    return raw.filter(any_broken).withColumn("rules", rules)
 
 
 def repeated_lines(raw: DataFrame) -> DataFrame:
