@@ -57,10 +57,12 @@ def _sequenced_headers(headers: DataFrame) -> DataFrame:
         "_prev_in_day": F.lag("InvoiceDate").over(in_day),
     })
     # One row per (customer, day): header count, last time and the time before it.
+    # The day's last header has the largest in-day position, so ``max_by`` on
+    # that integer keeps the aggregation hash-based.
     days = h.groupBy("CustomerID", "_day").agg(
         F.count(F.lit(1)).alias("_n"),
-        F.max_by(F.struct(F.col("InvoiceDate").alias("last"), F.col("_prev_in_day").alias("second")),
-                 F.struct("InvoiceDate", "InvoiceNo")).alias("_tail"),
+        F.struct(F.max_by("InvoiceDate", "_pos").alias("last"),
+                 F.max_by("_prev_in_day", "_pos").alias("second")).alias("_tail"),
     )
     by_day = Window.partitionBy("CustomerID").orderBy("_day")
     days = days.withColumns({
@@ -104,7 +106,8 @@ def _latest_header_time(headers: DataFrame):
 
 def _recency_from(seq: DataFrame, data_end) -> DataFrame:
     per_customer = seq.groupBy("CustomerID").agg(
-        F.max_by(F.struct("gap_days", "InvoiceDate"), F.struct("InvoiceDate", "InvoiceNo")).alias("_last"),
+        F.struct(F.max_by("gap_days", "seq").alias("gap_days"),
+                 F.max_by("InvoiceDate", "seq").alias("InvoiceDate")).alias("_last"),
     )
     return per_customer.select(
         "CustomerID",
