@@ -37,7 +37,7 @@ def baskets(lines: DataFrame, min_items: int = 2, keys: tuple[str, ...] = ()) ->
 
 
 def frequent_itemsets(basket_df: DataFrame, min_support: float = 0.005,
-                      num_partitions: int | None = None) -> DataFrame:
+                      num_partitions: int | None = None, min_baskets: int = 1) -> DataFrame:
     """Itemsets contained in at least ``min_support`` of the baskets, with
     their support and size; itemsets sorted ascending.
 
@@ -46,6 +46,8 @@ def frequent_itemsets(basket_df: DataFrame, min_support: float = 0.005,
     baskets are persisted for the fit, and the mined itemsets are
     checkpointed to the shared checkpoint folder, so later joins neither
     recompute the baskets nor repeat the mining after an executor loss.
+    ``min_baskets`` raises the support threshold to at least that many
+    baskets when ``min_support`` alone would allow fewer.
     """
     checkpoint_root(basket_df.sparkSession)
     data = basket_df.select("items").persist(StorageLevel.MEMORY_AND_DISK)
@@ -56,7 +58,8 @@ def frequent_itemsets(basket_df: DataFrame, min_support: float = 0.005,
         # fewer groups mean less copying; size them by item occurrences so
         # that each group's conditional baskets still fit one task.
         num_partitions = max(2, -(-(stats["occurrences"] or 0) // ITEM_OCCURRENCES_PER_GROUP))
-    fp = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0, numPartitions=num_partitions)
+    support = max(min_support, (min_baskets - 0.5) / total) if total else min_support
+    fp = FPGrowth(itemsCol="items", minSupport=min(support, 1.0), minConfidence=1.0, numPartitions=num_partitions)
     model = fp.fit(data)
     sets = model.freqItemsets.select(
         F.array_sort("items").alias("itemset"),
@@ -131,18 +134,26 @@ def invoice_countries(lines: DataFrame) -> DataFrame:
 
 
 def rules_by_group(basket_df: DataFrame, key: str, min_support: float,
-                   min_lift: float = 1.0, parallelism: int = 4) -> DataFrame:
+                   min_lift: float = 1.0, parallelism: int = 4, min_baskets: int = 10) -> DataFrame:
     """Association rules mined separately within each value of ``key``.
 
     Support thresholds are relative to each group's basket count, so groups
     are mined by separate FP-growth fits, submitted concurrently; each fit is
     itself distributed.  The group list is one row per distinct key value.
+
+    Every itemset must also occur in at least ``min_baskets`` baskets of its
+    group: in a group with only a few baskets a relative support would fall
+    to a single basket, making every subset of a 40-item basket frequent
+    (2^40 itemsets) -- not evidence of an association, and not computable.
     """
-    groups = [r[0] for r in basket_df.select(key).distinct().collect()]
+    # One row per key value with its basket count; groups smaller than the
+    # floor cannot hold a qualifying itemset.
+    sizes = basket_df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).collect()
+    groups = [r[key] for r in sizes if r["n"] >= min_baskets]
 
     def mine(value):
         part = basket_df.filter(F.col(key) == F.lit(value))
-        sets = frequent_itemsets(part, min_support).withColumn(key, F.lit(value))
+        sets = frequent_itemsets(part, min_support, min_baskets=min_baskets).withColumn(key, F.lit(value))
         return association_rules(sets, min_lift, keys=(key,))
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
