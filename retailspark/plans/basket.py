@@ -31,8 +31,15 @@ def merchandise_baskets(spark: SparkSession, root: str) -> DataFrame:
     return basket.baskets(filters.merchandise_only(cleaned_lines(spark, root)))
 
 
-def frequent_itemset_table(spark: SparkSession, root: str, min_support: float = 0.005) -> DataFrame:
-    return basket.frequent_itemsets(merchandise_baskets(spark, root), min_support)
+# Every itemset must occur in at least this many baskets: below about 2,000
+# baskets a support of 0.005 falls to a handful of baskets, and a few
+# near-identical baskets then make every subset of them frequent.
+MIN_BASKETS = 10
+
+
+def frequent_itemset_table(spark: SparkSession, root: str, min_support: float = 0.005,
+                           min_baskets: int = MIN_BASKETS) -> DataFrame:
+    return basket.frequent_itemsets(merchandise_baskets(spark, root), min_support, min_baskets=min_baskets)
 
 
 def association_rule_table(spark: SparkSession, root: str, min_support: float = 0.005) -> DataFrame:
@@ -47,7 +54,8 @@ def frequent_item_table(spark: SparkSession, root: str) -> DataFrame:
     return basket.frequent_items(merchandise_baskets(spark, root), 0.01)
 
 
-def basket_analysis(lines: DataFrame, out_dir: str, min_support: float = 0.005) -> DataFrame:
+def basket_analysis(lines: DataFrame, out_dir: str, min_support: float = 0.005,
+                    min_baskets: int = MIN_BASKETS) -> DataFrame:
     """Market-basket job over cleaned lines: drop defects, trim spend
     outliers (fences, then z-scores), keep merchandise, build baskets, mine
     itemsets and rules.  Writes ``itemsets`` and ``rules`` as Parquet under
@@ -56,7 +64,7 @@ def basket_analysis(lines: DataFrame, out_dir: str, min_support: float = 0.005)
         .transform(lambda d: filters.iqr_filter(d, "total_spend", 1.5)) \
         .transform(lambda d: filters.zscore_filter(d, "total_spend", 3.0)) \
         .transform(filters.merchandise_only)
-    sets = basket.frequent_itemsets(basket.baskets(trimmed), min_support)
+    sets = basket.frequent_itemsets(basket.baskets(trimmed), min_support, min_baskets=min_baskets)
     sets_path = os.path.join(out_dir, "itemsets")
     sets.write.mode("overwrite").parquet(sets_path)
     sets = lines.sparkSession.read.parquet(sets_path)
@@ -84,7 +92,7 @@ def _itemset_levels_sql(baskets_sql: str, min_support: float, max_size: int) ->
     each basket, the frequent (k-1)-itemsets by a larger frequent item."""
     parts = [f"b AS ({baskets_sql})",
              "n AS (SELECT count(*) AS total FROM b)",
-             f"minc AS (SELECT ceil({min_support} * total) AS c FROM n)",
+             f"minc AS (SELECT greatest(ceil({min_support} * total), {MIN_BASKETS}) AS c FROM n)",
              "ex AS (SELECT InvoiceNo, unnest(items) AS item FROM b)",
              "l1 AS (SELECT [item] AS s FROM ex GROUP BY item HAVING count(*) >= (SELECT c FROM minc))",
              "fx AS (SELECT ex.InvoiceNo, ex.item FROM ex JOIN l1 ON l1.s = [ex.item])",
