@@ -132,7 +132,7 @@ def test_report(spark: SparkSession, root: str) -> DataFrame:
 
 def search_table(spark: SparkSession, root: str) -> DataFrame:
     data = evaluation.holdout(segmented_profile(spark, root)).filter(F.col("split") == "train")
-    return explain.random_search(data, draws=3, folds=3)
+    return explain.random_search(data, draws=2, folds=3)
 
 
 def importance_table(spark: SparkSession, root: str) -> DataFrame:
