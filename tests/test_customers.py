@@ -13,6 +13,8 @@ def _raw(spark, rows):
     return spark.createDataFrame(full, RAW_SCHEMA)
 
 
+# Invoice lines made up for the test: a gap across midnight, two Decembers, a lone
+# invoice, a cancellation and an anonymous buyer.
 HAND = [
     ("1001", "10A", 2, "2010-12-01 23:00", 5.0, "1"),
     ("1001", "20B", 1, "2010-12-01 23:00", 10.0, "1"),
