@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailspark.operators import demand
+from retailspark.session import materialize
 
 CALENDAR = ["dayofweek", "month", "dayofmonth"]
 
@@ -136,7 +137,7 @@ def fit_forecaster(features: DataFrame, feature_cols: list[str], target: str = "
     rng = random.Random(seed)
     grid = GBT_REGRESSOR_GRID
     settings = [{k: rng.choice(v) for k, v in sorted(grid.items())} for _ in range(draws)]
-    split = demand.chronological_split(features.dropna(subset=feature_cols + [target]), train).persist()
+    split = materialize(demand.chronological_split(features.dropna(subset=feature_cols + [target]), train))
     train_rows = split.filter(F.col("split") == "train").drop("split")
     test_rows = split.filter(F.col("split") == "test").drop("split")
     scored = [(backtest(train_rows, feature_cols, target, "gbt", splits, s)["rmse"] or float("inf"), i)

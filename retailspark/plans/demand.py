@@ -11,7 +11,7 @@ from retailspark.operators import demand, filters, forecasting
 from retailspark.operators.cleaning import drop_defects
 from retailspark.plans.cleaning import CLEANED_LINES_CTE, cleaned_lines
 from retailspark.plans.reports import TRIMMED_CTE
-from retailspark.session import scratch_path
+from retailspark.session import materialize, scratch_path
 from retailspark.sources.holidays import read_holidays
 from retailspark.sources.tables import read_table
 
@@ -319,12 +319,12 @@ def minmax_table(spark: SparkSession, root: str) -> DataFrame:
 
 def lag_selection_table(spark: SparkSession, root: str) -> DataFrame:
     """Backtest scores of lag features 3, 6, 9 and 12 for a tree and a boosted model."""
-    return forecasting.select_lag(net_demand_table(spark, root).persist(), (3, 6, 9, 12), "total_qty", 3)
+    return forecasting.select_lag(materialize(net_demand_table(spark, root)), (3, 6, 9, 12), "total_qty", 3)
 
 
 def sma_selection_table(spark: SparkSession, root: str) -> DataFrame:
     """Backtest scores of lagged moving averages of 1 to 15 days."""
-    return forecasting.select_sma(net_demand_table(spark, root).persist(), range(1, 16), "total_qty", 3)
+    return forecasting.select_sma(materialize(net_demand_table(spark, root)), range(1, 16), "total_qty", 3)
 
 
 FORECAST_FEATURES = ["cluster_0", "cluster_1", "cluster_2", "cluster_3", "dayofweek", "month", "dayofmonth",
@@ -335,7 +335,7 @@ FORECAST_FEATURES = ["cluster_0", "cluster_1", "cluster_2", "cluster_3", "dayofw
 def forecaster_table(spark: SparkSession, root: str) -> DataFrame:
     """Searched boosted forecast of total_qty on the test days, with the
     training-mean baseline beside it."""
-    feat = demand_feature_frame(cleaned_lines(spark, root), holiday_table(spark, root)).persist()
+    feat = materialize(demand_feature_frame(cleaned_lines(spark, root), holiday_table(spark, root)))
     # Segment traffic is a same-day count: shift it one row so no feature sees the forecast day.
     shifted = demand.with_lags(feat, {f"cluster_{c}": 1 for c in range(DEFAULT_SEGMENTS)})
     cols = [f"lag_cluster_{c}_1" for c in range(DEFAULT_SEGMENTS)] + FORECAST_FEATURES[DEFAULT_SEGMENTS:]

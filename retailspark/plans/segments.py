@@ -14,7 +14,7 @@ from retailspark.operators.customers import customer_profile
 from retailspark.plans.cleaning import cleaned_lines
 from retailspark.plans.customers import CUSTOMER_CTE, customer_profile_table
 from retailspark.schema import PROFILE_FEATURES
-from retailspark.session import scratch_path
+from retailspark.session import materialize, scratch_path
 from retailspark.sources import models
 from retailspark.sources.sinks import publish
 
@@ -68,13 +68,13 @@ def elbow_table(spark: SparkSession, root: str) -> DataFrame:
 
 def assigned_segments(spark: SparkSession, root: str, k: int = SEGMENT_COUNT) -> DataFrame:
     """Each customer's nearest centre among ``k`` centres of a seeded fit."""
-    scaled = scaled_profile(spark, root).persist()
+    scaled = materialize(scaled_profile(spark, root))
     centres = [list(map(float, c)) for c in segmentation.fit_kmeans(scaled, k).clusterCenters()]
     return segmentation.nearest_centre(scaled, centres).select("CustomerID", "cluster")
 
 
 def auto_segments(spark: SparkSession, root: str) -> DataFrame:
-    scaled = scaled_profile(spark, root).persist()
+    scaled = materialize(scaled_profile(spark, root))
     assigned, _, _, _ = segmentation.auto_segment(scaled)
     return assigned.select("CustomerID", "cluster")
 
@@ -83,7 +83,7 @@ def silhouette_table(spark: SparkSession, root: str) -> DataFrame:
     scaled = scaled_profile(spark, root)
     labelled = scaled.select("CustomerID", "features", *[
         (F.col("CustomerID") % k).cast("int").alias(f"label_{k}") for k in (4, 6, 8, 11)])
-    out = segmentation.silhouette(labelled.persist())
+    out = segmentation.silhouette(materialize(labelled))
     return out.select(F.regexp_extract("labelling", r"(\d+)$", 1).cast("int").alias("k"), "silhouette")
 
 
@@ -108,7 +108,7 @@ def segmented_profile(spark: SparkSession, root: str, automatic: bool = False) -
     ``automatic`` is set."""
     profile = customer_profile_table(spark, root)
     segs = auto_segments(spark, root) if automatic else assigned_segments(spark, root)
-    return profile.join(segs, "CustomerID").persist()
+    return materialize(profile.join(segs, "CustomerID"))
 
 
 def classifier_predictions(spark: SparkSession, root: str) -> DataFrame:
@@ -223,10 +223,10 @@ def run_segmentation(lines: DataFrame, out_root: str, run_date: dt.date, force_t
     writes the run record last.  Returns the run record.
     """
     spark = lines.sparkSession
-    profile = customer_profile(drop_anonymous(lines)).persist()
-    scaled = segmentation.robust_scale(profile).persist()
+    profile = materialize(customer_profile(drop_anonymous(lines)))
+    scaled = materialize(segmentation.robust_scale(profile))
     assigned, k, centres, curve = segmentation.auto_segment(scaled)
-    segmented = profile.join(assigned.select("CustomerID", "cluster"), "CustomerID").persist()
+    segmented = materialize(profile.join(assigned.select("CustomerID", "cluster"), "CustomerID"))
     flagged, record = explain_segments(segmented, os.path.join(out_root, "models"), run_date, force_train)
     publish(segmented, out_root, "segments", run_date)
     publish(flagged, out_root, "drivers", run_date)

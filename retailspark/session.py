@@ -63,3 +63,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint root for one run's output."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in
+    the shared checkpoint folder.
+
+    Used for results that later steps reread many times (scaled features,
+    segmented profiles, daily series): they survive executor loss without
+    recomputation and hold no executor memory after the step.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retailspark.schema import RAW_SCHEMA
+from retailspark.session import materialize
 
 CSV_OPTIONS = {
     "header": "true",
@@ -48,7 +49,7 @@ def read_invoice_csv(spark: SparkSession, path: str, encoding: str = "windows-12
     df = spark.read.options(**CSV_OPTIONS).option("encoding", encoding) \
         .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt") \
         .schema(with_corrupt).csv(path)
-    df = df.persist()
+    df = materialize(df)
     rows = df.filter(F.col("_corrupt").isNull()).select(*schema.fieldNames())
     rejected = df.filter(F.col("_corrupt").isNotNull()).select(F.col("_corrupt").alias("raw"))
     return rows, rejected
