@@ -104,11 +104,38 @@ def flight(prob: np.ndarray, words: np.ndarray) -> np.ndarray:
     return prob
 
 
+def settle_long(prob: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Settle documents that hold over a fiftieth of all words beforehand.
+
+    Small moves of others cannot balance them later.  They are picked by
+    systematic sampling, and the other probabilities shrink or grow by one
+    factor so that the expected number of words stays.
+    """
+    prob = prob.copy()
+    open_ = (prob > OPEN) & (prob < 1 - OPEN)
+    long = np.flatnonzero(open_ & (words > words.sum() / 50))
+    rest = open_ & (words <= words.sum() / 50)
+    if not len(long):
+        return prob
+    steps = np.floor(np.concatenate(([0.0], np.cumsum(prob[long]))) + 0.5)
+    taken = np.diff(steps)
+    change = float((taken - prob[long]) @ words[long])
+    room = float(prob[rest] @ words[rest]) if change > 0 else float((1 - prob[rest]) @ words[rest])
+    if abs(change) >= room / 2:
+        return prob
+    prob[long] = taken
+    if change > 0:
+        prob[rest] *= 1 - change / room
+    else:
+        prob[rest] = 1 - (1 - prob[rest]) * (1 + change / room)
+    return prob
+
+
 def flight_with_reserve(prob: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """A flight that leaves out a dozen documents of evenly spread lengths, so
+    """A flight that leaves out a dozen documents of evenly spread, not extreme lengths, so
     that the next level has short and long ones to balance with."""
-    prob = prob.copy()
-    kept = np.unique(np.linspace(0, len(prob) - 1, min(LANDING_DOCS, len(prob))).astype(int))
+    prob = settle_long(prob, words) if len(prob) > LANDING_DOCS else prob.copy()
+    kept = np.unique(np.linspace(len(prob) // 8, len(prob) - 1, min(LANDING_DOCS, len(prob))).astype(int))
     flown = np.setdiff1d(np.arange(len(prob)), kept)
     prob[flown] = flight(prob[flown], words[flown])
     return prob
