@@ -28,3 +28,15 @@ def map_rows(df: DataFrame, make: Callable[[], Callable[..., dict]], schema: str
                 [pa.array(columns[f.name], type=f.type) for f in target], schema=target)
 
     return df.mapInArrow(run, struct)
+
+
+def keep_rows(df: DataFrame, make: Callable[[], Callable[[list], list[bool]]], column: str) -> DataFrame:
+    """Rows of ``df``, all columns untouched, for which a function of ``column`` is true."""
+    place = df.columns.index(column)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        test = make()
+        for batch in batches:
+            yield batch.filter(pa.array(test(batch.column(place).to_pylist()), pa.bool_()))
+
+    return df.mapInArrow(run, df.schema)

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailspark.llm.arrow import map_rows
+from retailspark.llm.arrow import keep_rows, map_rows
 from retailspark.llm.folds import held_out, sampled, training_rows
 from retailspark.sources.tables import read_table
 
@@ -177,6 +177,11 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     "doc_id long, lang_pred string, score double, rejected boolean")
 
 
+def known_language_only(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Rows of ``docs`` whose text is not rejected, with all their columns."""
+    return keep_rows(docs, lambda: lambda text: [not model.predict(t)[2] for t in text], "text")
+
+
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Predicted language of every document, learned from two folds of three."""
     docs = read_table(spark, sf_dir, "documents")

@@ -18,7 +18,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailspark.session import materialize
@@ -34,6 +34,10 @@ WORD = r"[^\x20\x09-\x0D]+"
 OPEN = 1e-9
 
 
+def word_count(text: str) -> Column:
+    return F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
+
+
 def source_targets(sizes: DataFrame, weights=WEIGHTS, max_copies: int = MAX_COPIES) -> DataFrame:
     """``source``, ``source_size``, ``target`` from one row per source.
 
@@ -208,7 +212,7 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, max_copies: int = MAX_COPIES)
     """
     sized = materialize(docs.select(
         F.col("doc_id").cast("long"), F.col("source").cast("string"),
-        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
+        word_count("text").alias("size")))
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sizes, weights, max_copies)
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
@@ -220,6 +224,19 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, max_copies: int = MAX_COPIES)
         (F.col("whole") + F.round("prob")).cast("int").alias("copies"))
 
 
+def mixed(docs: DataFrame, weights=WEIGHTS, max_copies: int = MAX_COPIES) -> DataFrame:
+    """Rows of ``docs`` as often as the mix takes them, with all their columns.
+
+    Rows that agree in id, source and size share their copies evenly, rounded up.
+    """
+    taken = (mix_sources(docs, weights, max_copies).groupBy("doc_id", "source", "size")
+             .agg(F.ceil(F.sum("copies") / F.count("*")).cast("int").alias("copies")).filter("copies > 0"))
+    same = F.expr("CAST(d.doc_id AS BIGINT) <=> t.doc_id AND CAST(d.source AS STRING) <=> t.source") & (
+        word_count("d.text") == F.col("t.size"))
+    return (docs.alias("d").join(taken.alias("t"), same)
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("t.copies")))).select("d.*"))
+
+
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Words taken of every document in the mix of all sources."""
     mix = mix_sources(read_table(spark, sf_dir, "documents"))
