@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailspark.session import materialize
+from retailspark.llm.stored import stored
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def components(links: DataFrame) -> DataFrame:
             found = hooked
         else:
             moved = found.join(hooked.select(F.col("node").alias("root"), F.col("root").alias("next")), "root", "left")
-            found = materialize(moved.select("node", F.coalesce("next", "root").alias("root")).unionByName(hooked))
+            found = stored(moved.select("node", F.coalesce("next", "root").alias("root")).unionByName(hooked))
         by_a = hooked.select(F.col("node").alias("a"), F.col("root").alias("root_a"))
         by_b = hooked.select(F.col("node").alias("b"), F.col("root").alias("root_b"))
         links = _between(links.join(by_a, "a", "left").join(by_b, "b", "left").select(
@@ -34,16 +34,16 @@ def components(links: DataFrame) -> DataFrame:
 
 def _between(links: DataFrame, a: str, b: str) -> DataFrame:
     """Distinct links from the larger to the smaller node, without loops."""
-    return materialize(links.filter(F.col(a) != F.col(b))
+    return stored(links.filter(F.col(a) != F.col(b))
                        .select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct())
 
 
 def _shortened(hooks: DataFrame) -> DataFrame:
     """Follow chains of hooks to their ends; each round doubles the jump."""
-    hooks = materialize(hooks)
+    hooks = stored(hooks)
     while True:
         onward = hooks.select(F.col("node").alias("root"), F.col("root").alias("next"))
-        jumped = materialize(hooks.join(onward, "root", "left").select("node", F.coalesce("next", "root").alias("root"),
+        jumped = stored(hooks.join(onward, "root", "left").select("node", F.coalesce("next", "root").alias("root"),
                                                                        F.col("next").isNotNull().alias("moved")))
         hooks = jumped.select("node", "root")
         if jumped.filter("moved").isEmpty():

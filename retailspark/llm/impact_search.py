@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from retailspark.session import materialize
+from retailspark.llm.stored import stored
 from retailspark.sources.tables import read_table
 
 BLOCK_VECTORS = 8192
@@ -115,7 +115,7 @@ def top_k(vectors: DataFrame, is_query, k: int = 5) -> DataFrame:
     ``score``.  Shorter vectors count as filled up with zeros; repeated rows
     count once; without vectors or queries the result is empty.
     """
-    vectors = materialize(vectors.dropDuplicates())
+    vectors = stored(vectors.dropDuplicates())
     n, n_queries, width = vectors.agg(F.count("*"), F.count_if(is_query), F.max(F.size("parts"))).first()
     blocks, batches = math.ceil(n / BLOCK_VECTORS) or 1, math.ceil(n_queries / BATCH_QUERIES) or 1
     width = max(width or 0, 1)

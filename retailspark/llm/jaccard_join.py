@@ -6,9 +6,9 @@ class from the start.  Classes meet where they share a key made of min-hashes:
 of 25 keys, two classes at the threshold miss all with a probability of one in
 a billion, closer ones less.  Where they meet, the work goes in two steps.
 
-* *Stars*: each class is compared exactly with the class it shares most keys
-  with among the smallest of its keys.  This alone joins large groups of near
-  copies, at one comparison per class.
+* *Stars*: every key has a centre, and each class is compared exactly with the
+  centre it shares most keys with.  A few turns join large groups of near copies
+  at one comparison per class and turn.
 * *Tiles*: classes that share a key and are still apart meet in tiles of similar
   set size.  Every class has a bitmap with the parity of its hashed shingles.
   The bits in which two bitmaps differ bound the overlap from above; pairs that
@@ -32,15 +32,18 @@ from pyspark.sql import functions as F
 
 from retailspark.llm.arrow import map_rows
 from retailspark.llm.components import components
-from retailspark.session import materialize
+from retailspark.llm.stored import stored
 from retailspark.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 #: Similarity from which documents link, as a whole fraction: 75 of 100.
 SHARE, OF = 75, 100
 KEYS, HASHES_PER_KEY = 25, 2
-MIN_BITS, MAX_BITS = 64, 1 << 16
+MIN_BITS, MAX_BITS = 64, 1 << 18
 TILE_CLASSES = 2048
+#: Stars go on while this share of their pairs links, and more open pairs than so many per meeting are left.
+STAR_AGAIN = 5
+STAR_YIELD = 0.2
 #: Up to so many ids (a few tens of MB) are sent to every executor; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 CACHE_WORDS = 500_000
@@ -96,8 +99,12 @@ def meeting_keys(shingles: np.ndarray) -> np.ndarray:
 
 
 def parity_bitmap(shingles: np.ndarray) -> np.ndarray:
-    """Parity of the number of shingles that fall on each bit; about one bit per shingle."""
-    width = min(max(1 << max(len(shingles) - 1, 1).bit_length(), MIN_BITS), MAX_BITS)
+    """Parity of the number of shingles that fall on each bit.
+
+    With four to eight bits a shingle few differences cancel out, and hardly a
+    pair below the threshold passes the bound.
+    """
+    width = min(max(4 << max(len(shingles) - 1, 1).bit_length(), MIN_BITS), MAX_BITS)
     odd = np.bincount((shingles & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little")
 
@@ -153,7 +160,7 @@ def sets_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 def verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``) whose sets are similar enough."""
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = materialize(sets_of(docs, materialize(classes.select("node", "doc_id", "digest").join(ends, "node"))))
+    sets = stored(sets_of(docs, stored(classes.select("node", "doc_id", "digest").join(ends, "node"))))
 
     def make():
         def step(a, b, left, right):
@@ -163,14 +170,22 @@ def verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame) -> DataFrame
 
     both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b"))
-    return materialize(map_rows(both.select("a", "b", "left", "right"), make, "a long, b long"))
+    return stored(map_rows(both.select("a", "b", "left", "right"), make, "a long, b long"))
+
+
+def open_pairs(meetings: DataFrame) -> int:
+    """How many pairs of nodes share a key and are not joined, counted by key."""
+    by_root = meetings.groupBy("key", "root").agg(F.count("*").cast("double").alias("n"))
+    by_key = by_root.groupBy("key").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("joined"))
+    return by_key.agg(F.sum(F.col("n") * F.col("n") - F.col("joined")) / 2).first()[0] or 0
 
 
-def star_pairs(meetings: DataFrame, pick) -> DataFrame:
-    """For each node the one centre it shares most keys with; the centre of a
-    key is the node ``pick`` (min or max) chooses.  Nodes already joined with
-    their centre have none."""
-    centres = meetings.groupBy("key").agg(pick(F.struct("node", "root")).alias("centre"))
+def star_pairs(meetings: DataFrame, turn: int) -> DataFrame:
+    """For each node the one centre it shares most keys with.  Each key has one
+    centre, another one at every ``turn``.  Nodes already joined with their
+    centre have none."""
+    drawn = F.struct(F.xxhash64("node", F.lit(turn)).alias("draw"), "node", "root")
+    centres = meetings.groupBy("key").agg(F.min(drawn).alias("centre"))
     shared = (meetings.join(centres, "key").filter(F.col("root") != F.col("centre.root"))
               .groupBy("node", F.col("centre.node").alias("centre")).agg(F.count("*").alias("keys")))
     best = shared.groupBy("node").agg(F.max(F.struct("keys", "centre")).alias("best"))
@@ -189,7 +204,7 @@ def tile_pairs(meetings: DataFrame, classes: DataFrame) -> DataFrame:
     apart = meetings.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high").select("key")
     rows = (meetings.join(apart, "key").join(classes.select("node", "n_shingles", "bitmap"), "node")
             .withColumn("band", F.floor(F.log(F.col("n_shingles").cast("double")) / math.log(OF / SHARE) + 1e-9)))
-    rows = materialize(rows)
+    rows = stored(rows)
     banded = rows.withColumn("tile", F.explode(F.array(F.col("band"), F.col("band") - 1)))
     full = banded.groupBy("key", "tile").agg(F.ceil(F.count("*") / TILE_CLASSES).alias("blocks"), F.count("*").alias("n")).filter("n > 1")
     dealt = (banded.join(full, ["key", "tile"]).withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
@@ -261,29 +276,39 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     nothing.  Repeated rows stay repeated and share a group; rows with a null
     ``doc_id`` are grouped like others, a group of such rows alone has a null id.
     """
-    members = materialize(document_sets(docs))
+    members = stored(document_sets(docs))
     filled = members.filter("n_shingles > 0")
-    classes = materialize(
+    classes = stored(
         filled.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
                                      F.first("bitmap").alias("bitmap"), F.first("keys").alias("keys"))
         .withColumn("node", F.monotonically_increasing_id()))
     met = classes.select("node", F.explode("keys").alias("key"))
     shared = met.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
-    meetings = materialize(met.join(shared, "key"))
-
-    links = roots = None
-    for pick in (F.min, F.max, None):
-        rooted = _rooted(meetings, roots)
-        pairs = materialize(tile_pairs(rooted, classes) if pick is None else star_pairs(rooted, pick))
-        if pairs.isEmpty():
-            continue
+    meetings = stored(met.join(shared, "key"))
+
+    links, roots = None, None
+
+    def join_groups(pairs: DataFrame) -> float:
+        """Join what ``pairs`` link; returns the share of pairs that do."""
+        nonlocal links, roots
+        pairs = stored(pairs)
+        if not (n_pairs := pairs.count()):
+            return 0.0
         fresh = verified(pairs, docs, classes)
-        links = fresh if links is None else links.unionByName(fresh)
-        roots = components(links)
+        if n_links := fresh.count():
+            links = fresh if links is None else links.unionByName(fresh)
+            roots = components(links)
+        return n_links / n_pairs
+
+    n_meetings, turn = meetings.count(), 0
+    while join_groups(star_pairs(_rooted(meetings, roots), turn)) > STAR_YIELD and (
+            open_pairs(_rooted(meetings, roots)) > STAR_AGAIN * n_meetings):
+        turn += 1
+    join_groups(tile_pairs(_rooted(meetings, roots), classes))
 
     grouped = _rooted(classes.select("node", "doc_id", "digest"), roots)
     smallest = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    named = materialize(grouped.join(smallest, "root").select("digest", "component_id"))
+    named = stored(grouped.join(smallest, "root").select("digest", "component_id"))
     alone = members.filter("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return filled.join(named, "digest").select("doc_id", "n_shingles", "component_id").unionByName(alone)
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from retailspark.session import materialize
+from retailspark.llm.stored import stored
 from retailspark.sources.tables import read_table
 
 #: What stands between words, once letters are small: ASCII other than a-z and 0-9.
@@ -123,7 +123,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     share of the best template.  Null and empty texts have no words, no labels
     and score 0.  Repeated rows stay repeated.
     """
-    hits = materialize(template_hits(docs))
+    hits = stored(template_hits(docs))
     spans = license_spans(hits)
     ends = hits.filter(F.col("kind") == "end").select(
         "row_key", "doc_id", F.col("n_words").cast("long").alias("n_words"), F.lit("end").alias("kind"), "copies")

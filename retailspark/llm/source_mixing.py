@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailspark.session import materialize
+from retailspark.llm.stored import stored
 from retailspark.sources.tables import read_table
 
 #: Weights by position of the source in code-point order, repeating.
@@ -49,7 +49,7 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, max_copies: int = MAX_COPI
     order = sizes.select("source").orderBy(F.col("source").asc_nulls_last())
     ranked = _numbered(order).withColumn(
         "weight", F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (F.col("place") % len(weights) + 1).cast("int")))
-    table = materialize(sizes.join(ranked, sizes.source.eqNullSafe(ranked.source)).select(
+    table = stored(sizes.join(ranked, sizes.source.eqNullSafe(ranked.source)).select(
         sizes.source, "source_size", "weight", (F.col("source_size") * float(max_copies)).alias("stop")))
     total = table.agg(F.sum("source_size")).first()[0] or 0
     level = 0.0
@@ -68,7 +68,7 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, max_copies: int = MAX_COPI
 
 def _numbered(ordered: DataFrame) -> DataFrame:
     """Consecutive numbers from 0 for the rows of a sorted frame, in parallel."""
-    marked = materialize(ordered.withColumn("at", F.monotonically_increasing_id()))
+    marked = stored(ordered.withColumn("at", F.monotonically_increasing_id()))
     part = F.shiftright("at", 33)
     starts, before = [], 0
     for p, n in sorted(marked.groupBy(part.alias("p")).count().collect()):
@@ -187,7 +187,7 @@ def balanced_sample(docs: DataFrame, block_docs: int = BLOCK_DOCS) -> DataFrame:
 
         # A hash of the id alone would put all copies of a repeated id in one block.
         block = F.pmod(F.xxhash64("doc_id", "size", F.lit(level)), F.lit(blocks))
-        flown = materialize(rows.withColumn("block", block).groupBy("source", "block")
+        flown = stored(rows.withColumn("block", block).groupBy("source", "block")
                             .applyInPandas(lambda part: settle(part), schema))
         if last:
             done.append(flown)
@@ -210,13 +210,13 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, max_copies: int = MAX_COPIES)
     a source of its own; sources without words have target 0.  An empty table
     gives an empty mix.
     """
-    sized = materialize(docs.select(
+    sized = stored(docs.select(
         F.col("doc_id").cast("long"), F.col("source").cast("string"),
         word_count("text").alias("size")))
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sizes, weights, max_copies)
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    known = materialize(targets.withColumn("ratio", ratio).withColumn("whole", F.floor("ratio")))
+    known = stored(targets.withColumn("ratio", ratio).withColumn("whole", F.floor("ratio")))
     rated = sized.alias("d").join(known.alias("t"), F.expr("d.source <=> t.source")).select("d.*", (F.col("ratio") - F.col("whole")).alias("prob"))
     drawn = balanced_sample(rated)
     return drawn.alias("d").join(known.alias("t"), F.expr("d.source <=> t.source")).select(
