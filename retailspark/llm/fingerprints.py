@@ -95,19 +95,23 @@ def with_next(docs: DataFrame, ranges: int) -> DataFrame:
     last one and each text moves once, or twice at a slice's edge.
     """
     ids = docs.select("doc_id")
-    bounds = sorted(set(ids.approxQuantile("doc_id", [i / ranges for i in range(1, ranges)], 0.2 / ranges)), reverse=True)
+    shares = [i / ranges for i in range(1, ranges)]
+    bounds = sorted(set(ids.approxQuantile("doc_id", shares, 0.2 / ranges)), reverse=True) if shares else []
     edges = F.array(*[F.lit(int(b)) for b in bounds]) if bounds else F.array().cast("array<bigint>")
     # Ids above the first bound are slice 0; null ids come last of all.
     piece = F.when(F.col("doc_id").isNull(), F.lit(len(bounds))).otherwise(
         F.size(F.filter(edges, lambda b: F.col("doc_id") < b)))
     tops = {r["slice"]: r["top"] for r in
             ids.groupBy(piece.alias("slice")).agg(F.max("doc_id").alias("top")).collect()}
+    if not tops:
+        return docs.select(F.lit(0).alias("slice"), F.lit(False).alias("ahead"), "doc_id", "text")
     order = sorted(tops)
     before = {s: order[i - 1] for i, s in enumerate(order)}
-    target = F.lit(None).cast("int")
-    for s in order:
-        top = F.col("doc_id").eqNullSafe(F.lit(tops[s]).cast("long"))
-        target = F.when((piece == s) & top, F.lit(before[s])).otherwise(target)
+    slices = range(order[-1] + 1)
+    highest = F.array(*[F.lit(tops.get(s)).cast("long") for s in slices])
+    previous = F.array(*[F.lit(before.get(s)).cast("int") for s in slices])
+    is_top = F.col("doc_id").eqNullSafe(F.get(highest, piece))
+    target = F.when(is_top, F.get(previous, piece))
     own = F.struct(piece.alias("slice"), F.lit(False).alias("ahead"))
     extra = F.struct(target.alias("slice"), F.lit(True).alias("ahead"))
     return (docs.withColumn("to", F.explode(F.when(target.isNull(), F.array(own)).otherwise(F.array(own, extra))))
