@@ -8,8 +8,6 @@ to the itemset supports.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark import StorageLevel
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
@@ -37,7 +35,7 @@ def baskets(lines: DataFrame, min_items: int = 2, keys: tuple[str, ...] = ()) ->
 
 
 def frequent_itemsets(basket_df: DataFrame, min_support: float = 0.005,
-                      num_partitions: int | None = None, min_baskets: int = 1) -> DataFrame:
+                      num_partitions: int | None = None) -> DataFrame:
     """Itemsets contained in at least ``min_support`` of the baskets, with
     their support and size; itemsets sorted ascending.
 
@@ -46,8 +44,6 @@ def frequent_itemsets(basket_df: DataFrame, min_support: float = 0.005,
     baskets are persisted for the fit, and the mined itemsets are
     checkpointed to the shared checkpoint folder, so later joins neither
     recompute the baskets nor repeat the mining after an executor loss.
-    ``min_baskets`` raises the support threshold to at least that many
-    baskets when ``min_support`` alone would allow fewer.
     """
     checkpoint_root(basket_df.sparkSession)
     data = basket_df.select("items").persist(StorageLevel.MEMORY_AND_DISK)
@@ -58,8 +54,7 @@ def frequent_itemsets(basket_df: DataFrame, min_support: float = 0.005,
         # fewer groups mean less copying; size them by item occurrences so
         # that each group's conditional baskets still fit one task.
         num_partitions = max(2, -(-(stats["occurrences"] or 0) // ITEM_OCCURRENCES_PER_GROUP))
-    support = max(min_support, (min_baskets - 0.5) / total) if total else min_support
-    fp = FPGrowth(itemsCol="items", minSupport=min(support, 1.0), minConfidence=1.0, numPartitions=num_partitions)
+    fp = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0, numPartitions=num_partitions)
     model = fp.fit(data)
     sets = model.freqItemsets.select(
         F.array_sort("items").alias("itemset"),
@@ -103,7 +98,8 @@ def association_rules(itemsets: DataFrame, min_lift: float = 1.0,
         (F.col("support") / F.col("_sa")).alias("confidence"),
         (F.col("support") / (F.col("_sa") * F.col("_sc"))).alias("lift"),
     )
-    return rules.filter(F.col("lift") >= F.lit(min_lift))
+    # Supports are counts over the same total: a lift that truly equals the limit may come out a rounding error below.
+    return rules.filter(F.col("lift") >= F.lit(min_lift * (1 - 1e-14)))
 
 
 def top_rules(rules: DataFrame, n: int = 20) -> DataFrame:
@@ -133,36 +129,29 @@ def invoice_countries(lines: DataFrame) -> DataFrame:
     ).select("InvoiceNo", F.col("_f.Country").alias("Country"))
 
 
-def rules_by_group(basket_df: DataFrame, key: str, min_support: float,
-                   min_lift: float = 1.0, parallelism: int = 4, min_baskets: int = 10) -> DataFrame:
-    """Association rules mined separately within each value of ``key``.
-
-    Support thresholds are relative to each group's basket count, so groups
-    are mined by separate FP-growth fits, submitted concurrently; each fit is
-    itself distributed.  The group list is one row per distinct key value.
+def pair_rules(basket_df: DataFrame, key: str, min_support: float) -> DataFrame:
+    """Rules between two single products within each value of ``key``, for all
+    values in one pass.
 
-    Every itemset must also occur in at least ``min_baskets`` baskets of its
-    group: in a group with only a few baskets a relative support would fall
-    to a single basket, making every subset of a 40-item basket frequent
-    (2^40 itemsets) -- not evidence of an association, and not computable.
+    Keeps rules with ``min_support`` and a lift of at least one, both judged on
+    basket counts.  Products below the support leave their baskets before pairs
+    are formed, since no pair with them can reach it.
     """
-    # One row per key value with its basket count; groups smaller than the
-    # floor cannot hold a qualifying itemset.
-    sizes = basket_df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).collect()
-    groups = [r[key] for r in sizes if r["n"] >= min_baskets]
-
-    def mine(value):
-        part = basket_df.filter(F.col(key) == F.lit(value))
-        sets = frequent_itemsets(part, min_support, min_baskets=min_baskets).withColumn(key, F.lit(value))
-        return association_rules(sets, min_lift, keys=(key,))
-
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        parts = list(pool.map(mine, groups))
-    if not parts:
-        empty = "antecedents array<string>, consequents array<string>, support double, " \
-                "confidence double, lift double"
-        return basket_df.sparkSession.createDataFrame([], f"{key} string, {empty}")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    support = F.lit(str(min_support)).cast("decimal(12,9)")
+    totals = basket_df.groupBy(key).agg(F.count("*").alias("total"))
+    bought = basket_df.select("InvoiceNo", key, F.explode("items").alias("item"))
+    items = (bought.groupBy(key, "item").agg(F.count("*").alias("n")).join(totals, key)
+             .filter(F.col("n") >= support * F.col("total")))
+    kept = (bought.join(items.select(key, "item"), [key, "item"])
+            .groupBy("InvoiceNo", key).agg(F.collect_list("item").alias("items")))
+    pairs = (kept.select(key, F.explode("items").alias("antecedent"), "items")
+             .select(key, "antecedent", F.explode("items").alias("consequent"))
+             .filter(F.col("antecedent") != F.col("consequent"))
+             .groupBy(key, "antecedent", "consequent").agg(F.count("*").alias("both")))
+    left = items.select(key, F.col("item").alias("antecedent"), F.col("n").alias("n_a"), "total")
+    right = items.select(key, F.col("item").alias("consequent"), F.col("n").alias("n_c"))
+    return (pairs.join(left, [key, "antecedent"]).join(right, [key, "consequent"])
+            .filter((F.col("both") >= support * F.col("total")) & (F.col("both") * F.col("total") >= F.col("n_a") * F.col("n_c")))
+            .select(key, "antecedent", "consequent", (F.col("both") / F.col("total")).alias("support"),
+                    (F.col("both") / F.col("n_a")).alias("confidence"),
+                    (F.col("both") * F.col("total") / (F.col("n_a") * F.col("n_c"))).alias("lift")))

@@ -31,15 +31,8 @@ def merchandise_baskets(spark: SparkSession, root: str) -> DataFrame:
     return basket.baskets(filters.merchandise_only(cleaned_lines(spark, root)))
 
 
-# Every itemset must occur in at least this many baskets: below about 2,000
-# baskets a support of 0.005 falls to a handful of baskets, and a few
-# near-identical baskets then make every subset of them frequent.
-MIN_BASKETS = 10
-
-
-def frequent_itemset_table(spark: SparkSession, root: str, min_support: float = 0.005,
-                           min_baskets: int = MIN_BASKETS) -> DataFrame:
-    return basket.frequent_itemsets(merchandise_baskets(spark, root), min_support, min_baskets=min_baskets)
+def frequent_itemset_table(spark: SparkSession, root: str, min_support: float = 0.005) -> DataFrame:
+    return basket.frequent_itemsets(merchandise_baskets(spark, root), min_support)
 
 
 def association_rule_table(spark: SparkSession, root: str, min_support: float = 0.005) -> DataFrame:
@@ -54,8 +47,7 @@ def frequent_item_table(spark: SparkSession, root: str) -> DataFrame:
     return basket.frequent_items(merchandise_baskets(spark, root), 0.01)
 
 
-def basket_analysis(lines: DataFrame, out_dir: str, min_support: float = 0.005,
-                    min_baskets: int = MIN_BASKETS) -> DataFrame:
+def basket_analysis(lines: DataFrame, out_dir: str, min_support: float = 0.005) -> DataFrame:
     """Market-basket job over cleaned lines: drop defects, trim spend
     outliers (fences, then z-scores), keep merchandise, build baskets, mine
     itemsets and rules.  Writes ``itemsets`` and ``rules`` as Parquet under
@@ -64,7 +56,7 @@ def basket_analysis(lines: DataFrame, out_dir: str, min_support: float = 0.005,
         .transform(lambda d: filters.iqr_filter(d, "total_spend", 1.5)) \
         .transform(lambda d: filters.zscore_filter(d, "total_spend", 3.0)) \
         .transform(filters.merchandise_only)
-    sets = basket.frequent_itemsets(basket.baskets(trimmed), min_support, min_baskets=min_baskets)
+    sets = basket.frequent_itemsets(basket.baskets(trimmed), min_support)
     sets_path = os.path.join(out_dir, "itemsets")
     sets.write.mode("overwrite").parquet(sets_path)
     sets = lines.sparkSession.read.parquet(sets_path)
@@ -78,57 +70,27 @@ def basket_analysis_job(spark: SparkSession, root: str) -> DataFrame:
     return basket_analysis(cleaned_lines(spark, root), scratch_path(spark, "basket-analysis"))
 
 
-def rules_by_country_table(spark: SparkSession, root: str, min_support: float = 0.02) -> DataFrame:
-    """Association rules mined within each invoice's country."""
+def country_pair_rule_table(spark: SparkSession, root: str, min_support: float = 0.02) -> DataFrame:
+    """Rules between two products within each invoice's country."""
     merch = filters.merchandise_only(cleaned_lines(spark, root))
-    countries = basket.invoice_countries(merch)
-    b = basket.baskets(merch).join(countries, "InvoiceNo")
-    return basket.rules_by_group(b, "Country", min_support) \
-        .select("Country", "antecedents", "consequents", "support", "confidence", "lift")
-
-
-def _itemset_levels_sql(baskets_sql: str, min_support: float, max_size: int) -> str:
-    """Level-wise frequent itemsets over ``baskets_sql``: level k extends, within
-    each basket, the frequent (k-1)-itemsets by a larger frequent item."""
-    parts = [f"b AS ({baskets_sql})",
-             "n AS (SELECT count(*) AS total FROM b)",
-             f"minc AS (SELECT greatest(ceil({min_support} * total), {MIN_BASKETS}) AS c FROM n)",
-             "ex AS (SELECT InvoiceNo, unnest(items) AS item FROM b)",
-             "l1 AS (SELECT [item] AS s FROM ex GROUP BY item HAVING count(*) >= (SELECT c FROM minc))",
-             "fx AS (SELECT ex.InvoiceNo, ex.item FROM ex JOIN l1 ON l1.s = [ex.item])",
-             "h1 AS (SELECT InvoiceNo, [item] AS s FROM fx)"]
-    for k in range(2, max_size + 1):
-        parts.append(f"c{k} AS (SELECT h.InvoiceNo, list_append(h.s, fx.item) AS s FROM h{k - 1} h "
-                     f"JOIN fx ON fx.InvoiceNo = h.InvoiceNo AND fx.item > h.s[-1])")
-        parts.append(f"l{k} AS (SELECT s FROM c{k} GROUP BY s HAVING count(*) >= (SELECT c FROM minc))")
-        parts.append(f"h{k} AS (SELECT c{k}.InvoiceNo, c{k}.s FROM c{k} JOIN l{k} ON c{k}.s = l{k}.s)")
-    union = " UNION ALL ".join(
-        f"SELECT s FROM h{k}" for k in range(1, max_size + 1))
-    parts.append(f"allsets AS (SELECT s AS itemset, count(*) / any_value((SELECT total FROM n)) AS support, "
-                 f"CAST(len(s) AS INTEGER) AS size FROM ({union}) GROUP BY s)")
-    return "WITH " + ",\n".join(parts)
-
-
-# Frequent itemsets at support 0.005, for itemsets of up to eight items.
-FREQUENT_ITEMSETS_CTE = _itemset_levels_sql(BASKETS_SQL, 0.005, 8)
-
-FREQUENT_ITEMSETS_SQL = FREQUENT_ITEMSETS_CTE + "\nSELECT * FROM allsets"
-
-ASSOCIATION_RULES_SQL = FREQUENT_ITEMSETS_CTE + """,
-splits AS (
-  SELECT itemset, support, m.m AS mask FROM allsets, range(1, 256) m(m)
-  WHERE size >= 2 AND m.m < (1 << size) - 1),
-rules AS (
-  SELECT list_filter(itemset, lambda x, i: ((mask >> (i - 1)) & 1) = 1) AS antecedents,
-         list_filter(itemset, lambda x, i: ((mask >> (i - 1)) & 1) = 0) AS consequents, support
-  FROM splits)
-SELECT r.antecedents, r.consequents, r.support, r.support / a.support AS confidence,
-       r.support / (a.support * c.support) AS lift
-FROM rules r JOIN allsets a ON a.itemset = r.antecedents JOIN allsets c ON c.itemset = r.consequents
-WHERE r.support / (a.support * c.support) >= 1"""
-
-TOP_RULES_SQL = f"""WITH r AS ({ASSOCIATION_RULES_SQL})
-SELECT * FROM (
-  SELECT CAST(row_number() OVER (ORDER BY lift DESC, support DESC, array_to_string(antecedents, '|'),
-                                 array_to_string(consequents, '|')) AS INTEGER) AS rank,
-         antecedents, consequents, support, confidence, lift FROM r) WHERE rank <= 20"""
+    located = basket.baskets(merch).join(basket.invoice_countries(merch), "InvoiceNo")
+    return basket.pair_rules(located, "Country", min_support)
+
+
+COUNTRY_PAIR_RULES_SQL = f"""WITH {CLEANED_LINES_CTE},
+merch AS (SELECT * FROM cleaned WHERE CustomerID <> 0
+          AND StockCode NOT IN ({_sql_list(NON_MERCHANDISE_CODES)}) AND total_spend >= 0),
+per_item AS (SELECT InvoiceNo, Description FROM merch GROUP BY 1, 2 HAVING sum(Quantity) >= 1),
+big AS (SELECT InvoiceNo FROM per_item GROUP BY 1 HAVING count(*) >= 2),
+place AS (SELECT InvoiceNo, Country FROM (SELECT InvoiceNo, Country, row_number() OVER (
+          PARTITION BY InvoiceNo ORDER BY InvoiceDate, StockCode, Country) AS r FROM merch) WHERE r = 1),
+b AS (SELECT p.InvoiceNo, Country, Description FROM per_item p JOIN big USING (InvoiceNo) JOIN place USING (InvoiceNo)),
+n AS (SELECT Country, count(DISTINCT InvoiceNo) AS total FROM b GROUP BY 1),
+i AS (SELECT Country, Description, count(*) AS n FROM b GROUP BY 1, 2),
+p AS (SELECT x.Country, x.Description AS antecedent, y.Description AS consequent, count(*) AS both_n
+      FROM b x JOIN b y ON x.InvoiceNo = y.InvoiceNo AND x.Description <> y.Description GROUP BY 1, 2, 3)
+SELECT p.Country, antecedent, consequent, both_n / total AS support, both_n / a.n AS confidence,
+       both_n * total / (a.n * c.n) AS lift
+FROM p JOIN n ON n.Country = p.Country JOIN i a ON a.Country = p.Country AND a.Description = antecedent
+JOIN i c ON c.Country = p.Country AND c.Description = consequent
+WHERE both_n * 50 >= total AND both_n * total >= a.n * c.n"""

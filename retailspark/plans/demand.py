@@ -148,7 +148,11 @@ SELECT te.series,
        avg(abs(y - pred) / greatest(abs(y), 1e-12)) AS mape
 FROM te JOIN yb ON te.series = yb.series GROUP BY te.series"""
 
-_FEATURES_SQL = (TRIMMED_CTE + ", defect_free AS (SELECT * FROM z_kept WHERE NOT (Quantity < 0 AND UnitPrice = 0)),"
+# The same fences and z-scores once more, on the lines without defects.
+_GROSS_CTE = TRIMMED_CTE.removeprefix(CLEANED_LINES_CTE).replace("fences", "gross_fences") \
+    .replace("iqr_kept", "gross_kept").replace("zst", "gross_zst").replace("z_kept", "defect_free").replace("cleaned", "sound")
+
+_FEATURES_SQL = (TRIMMED_CTE + ", sound AS (SELECT * FROM cleaned WHERE NOT (Quantity < 0 AND UnitPrice = 0))" + _GROSS_CTE + ","
                  + _DAILY_SQL.format(src="z_kept2", adj_src="z_kept")
                  .replace("z_kept2", "defect_free"))
 
@@ -281,13 +285,16 @@ def demand_feature_frame(lines: DataFrame, holidays: DataFrame, segments: DataFr
                          clusters: list[int] | None = None, country: str = "GB") -> DataFrame:
     """Daily feature table for forecasting from cleaned lines.
 
-    Gross demand uses lines without defects after the spend fences and
-    z-scores; adjustments use the fenced lines with defects kept.  Adds
+    Gross demand uses lines without defects; spend fences and z-scores are
+    computed on those.  Adjustments use lines with defects kept, fenced on
+    their own statistics.  Adds
     per-segment invoice counts, calendar columns, the holiday flag, a lagged
     moving average and row lags.
     """
-    trimmed = filters.zscore_filter(filters.iqr_filter(lines, "total_spend", 1.5), "total_spend", 3.0)
-    gross_lines = drop_defects(trimmed)
+    def trim(df: DataFrame) -> DataFrame:
+        return filters.zscore_filter(filters.iqr_filter(df, "total_spend", 1.5), "total_spend", 3.0)
+
+    trimmed, gross_lines = trim(lines), trim(drop_defects(lines))
     net = demand.net_demand(demand.daily_demand(gross_lines), demand.daily_adjustments(trimmed))
     if segments is None:
         segments = modulo_segments(gross_lines)

@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -44,7 +45,9 @@ MARKER = "_last_committed"
 def _last_committed(spark: SparkSession, out: str):
     try:
         return spark.read.parquet(os.path.join(out, MARKER)).agg(F.max("day")).first()[0]
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

@@ -76,3 +76,16 @@ def test_top_rules_order(spark):
         "antecedents array<string>, consequents array<string>, support double, confidence double, lift double")
     got = [(r["rank"], r["antecedents"][0]) for r in basket.top_rules(rules, 2).collect()]
     assert got == [(1, "c"), (2, "a")]
+
+
+def test_support_of_a_few_baskets_keeps_every_itemset(spark):
+    # Two of 40 invented baskets are a support of 0.05: all subsets of the shared items count.
+    lists = [["a", "b", "c", "d"]] * 2 + [[f"x{i}", f"y{i}"] for i in range(38)]
+    got = {tuple(r["itemset"]) for r in basket.frequent_itemsets(_baskets(spark, lists), 0.05).collect()}
+    assert got == {z for size in range(1, 5) for z in itertools.combinations("abcd", size)}
+
+
+def test_a_lift_of_exactly_one_stays(spark):
+    sets = [(["a"], 52 / 4966, 1), (["b"], 3056 / 4966, 1), (["a", "b"], 32 / 4966, 2)]
+    rules = basket.association_rules(spark.createDataFrame(sets, "itemset array<string>, support double, size int"))
+    assert rules.count() == 2
