@@ -106,12 +106,32 @@ def daily_landing_load_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unload_job(spark: SparkSession, root: str) -> DataFrame:
-    """Dump the landed line table to headered CSV and read it back."""
+    """Dump the landed line table to headered CSV and read it back.  Fails if
+    any line cannot be read again."""
     out = landing.unload_table(read_invoice_lines(spark, root), scratch_path(spark, "unload"))
-    rows, _ = landing.read_invoice_csv(spark, out, encoding="UTF-8")
+    rows, rejected = landing.read_invoice_csv(spark, out, encoding="UTF-8")
+    if not rejected.isEmpty():
+        raise ValueError(f"the unloaded files in {out} hold lines that do not parse")
     return rows
 
 
+def load_csv(spark: SparkSession, path: str, rejected_path: str, encoding: str = "windows-1252") -> DataFrame:
+    """Invoice lines of landed CSV files.  Lines that do not parse are written to
+    ``rejected_path`` as Parquet, with their raw text."""
+    rows, rejected = landing.read_invoice_csv(spark, path, encoding)
+    rejected.write.mode("overwrite").parquet(rejected_path)
+    return rows
+
+
+def append_lines(spark: SparkSession, staged_path: str, table: str, location: str) -> tuple[DataFrame, int]:
+    """Append staged cleaned lines to the warehouse table and keep every row it
+    holds.  Columns are matched by name.  Returns the table and its row count."""
+    staged = spark.read.parquet(staged_path)
+    sinks.append_table(staged.select(*CLEAN_COLUMNS), table, location)
+    lines = spark.table(table)
+    return lines, lines.count()
+
+
 # Cleaned lines per landing day where each code's description is the most
 # frequent among rows landed on or before that day.
 DAILY_LANDING_LOAD_SQL = """

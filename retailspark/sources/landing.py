@@ -1,7 +1,9 @@
 """Text and database connectors for landed invoice lines.
 
 CSV files are read under an explicit schema; malformed lines are kept apart
-with their raw text instead of being dropped or failing the job.
+with their raw text instead of being dropped or failing the job.  A null is an
+empty field, an empty text is a quoted one, and quoted text may hold line
+breaks, quotes and backslashes.
 """
 
 from __future__ import annotations
@@ -18,14 +20,16 @@ CSV_OPTIONS = {
     "sep": ",",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
-    "emptyValue": "",
+    "lineSep": "\n",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     "dateFormat": "yyyy-MM-dd",
-    "multiLine": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+WRITE_OPTIONS = {**CSV_OPTIONS, "nullValue": "", "emptyValue": '""'}
+# The reader puts ``nullValue`` in place of an empty unquoted field.  A code point
+# that no text uses keeps such fields apart from quoted empty ones.
+READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\uffff", "emptyValue": "", "multiLine": "true"}
 
 LEGACY_CHARSETS = "spark.sql.legacy.javaCharsets"
 
@@ -42,11 +46,13 @@ def read_invoice_csv(spark: SparkSession, path: str, encoding: str = "windows-12
     """Read headered CSV invoice lines under ``schema``.
 
     Returns ``(rows, rejected)``: the parsed rows in schema order, and the
-    lines whose field count or types did not parse, as ``raw string``.
+    lines whose field count or types did not parse, as ``raw string``.  Lines
+    end with a line feed.  Each file is read by one task, since quoted text may
+    hold line breaks: land large tables as many files.
     """
     _allow_charset(spark, encoding)
     with_corrupt = T.StructType(schema.fields + [T.StructField("_corrupt", T.StringType())])
-    df = spark.read.options(**CSV_OPTIONS).option("encoding", encoding) \
+    df = spark.read.options(**READ_OPTIONS).option("encoding", encoding) \
         .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt") \
         .schema(with_corrupt).csv(path)
     df = materialize(df)
@@ -58,14 +64,13 @@ def read_invoice_csv(spark: SparkSession, path: str, encoding: str = "windows-12
 def write_invoice_csv(df: DataFrame, path: str, encoding: str = "windows-1252") -> str:
     """Write invoice lines as headered CSV with standard quoting."""
     _allow_charset(df.sparkSession, encoding)
-    df.write.mode("overwrite").options(**CSV_OPTIONS).option("encoding", encoding) \
-        .option("quoteAll", "false").csv(path)
+    df.write.mode("overwrite").options(**WRITE_OPTIONS).option("encoding", encoding).csv(path)
     return path
 
 
 def unload_table(df: DataFrame, path: str) -> str:
     """Dump a whole source table to headered UTF-8 CSV files, one per task."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
     return path
 
 

@@ -3,7 +3,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from retailspark.plans.landing import daily_landing_load
+from retailspark.plans.cleaning import cleaned_lines
+from retailspark.plans.landing import append_lines, daily_landing_load
 from retailspark.sources import landing, sinks
 from retailspark.sources.tables import read_invoice_lines
 
@@ -37,12 +38,26 @@ def test_publish_replaces_only_its_date(spark, small, scratch):
     assert counts == {dt.date(2024, 1, 1): 50, dt.date(2024, 1, 2): 20}
 
 
+def test_append_matches_columns_by_name_and_keeps_rows(spark, small, scratch):
+    lines = cleaned_lines(spark, small).limit(20)
+    first, later, location = (os.path.join(scratch, x) for x in ("first", "later", "warehouse"))
+    sinks.stage_parquet(lines, first)
+    sinks.stage_parquet(spark.read.parquet(first).select(*reversed(lines.columns)), later)
+    sinks.replace_table(spark, first, "appended_lines", location)
+    table, count = append_lines(spark, later, "appended_lines", location)
+    assert count == 40
+    assert sorted(table.collect(), key=str) == sorted(spark.read.parquet(first).collect() * 2, key=str)
+
+
 def test_csv_round_trip_with_quotes_and_rejects(spark, scratch):
     from retailspark.schema import RAW_SCHEMA
-    # Rows made up for the test: commas, doubled quotes, trailing blanks, accents, nulls.
+    # Rows made up for the test: commas, quotes, blanks, accents, nulls, empty text, line breaks, backslashes.
     rows = [("1", "10A", 'Mug, "large"  ', 2, dt.datetime(2022, 1, 3, 10, 0), 1.5, "12000.0", "Côte d'Ivoire",
              dt.date(2022, 1, 3)),
-            ("2", "POST", None, 1, dt.datetime(2022, 1, 3, 10, 0), 0.0, None, "France", dt.date(2022, 1, 4))]
+            ("2", "POST", None, 1, dt.datetime(2022, 1, 3, 10, 0), 0.0, None, "France", dt.date(2022, 1, 4)),
+            ("3", "", "", None, dt.datetime(2022, 1, 3, 10, 0), None, "", "", dt.date(2022, 1, 4)),
+            ("4", "\\", 'two\nlines, "\\" and\r\nmore\\', 1, None, -0.1, None, '"', dt.date(2022, 1, 4)),
+            (None, None, " \n", None, None, None, None, None, None)]
     df = spark.createDataFrame(rows, RAW_SCHEMA)
     path = landing.write_invoice_csv(df, os.path.join(scratch, "csv"))
     bad = os.path.join(path, "zz-bad.csv")
