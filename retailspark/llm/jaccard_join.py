@@ -199,10 +199,11 @@ def tile_pairs(meetings: DataFrame, classes: DataFrame) -> DataFrame:
 
     A tile holds one key and two neighbouring size bands, so that all sizes that
     can link meet.  Tiles with many nodes are split into blocks that meet in
-    pairs, so no task holds more than two blocks.
+    pairs, so no task holds more than two blocks.  Nodes that share several keys
+    are paired under the first of them only, so every pair comes once.
     """
     apart = meetings.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high").select("key")
-    rows = (meetings.join(apart, "key").join(classes.select("node", "n_shingles", "bitmap"), "node")
+    rows = (meetings.join(apart, "key").join(classes.select("node", "n_shingles", "bitmap", "keys"), "node")
             .withColumn("band", F.floor(F.log(F.col("n_shingles").cast("double")) / math.log(OF / SHARE) + 1e-9)))
     rows = stored(rows)
     banded = rows.withColumn("tile", F.explode(F.array(F.col("band"), F.col("band") - 1)))
@@ -210,7 +211,7 @@ def tile_pairs(meetings: DataFrame, classes: DataFrame) -> DataFrame:
     dealt = (banded.join(full, ["key", "tile"]).withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
              .select("key", "tile", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-                     "own", "band", "node", "root", "n_shingles", "bitmap"))
+                     "own", "band", "node", "root", "n_shingles", "bitmap", "keys"))
     place = ["key", "tile", "i", "j"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,8 +226,7 @@ def tile_pairs(meetings: DataFrame, classes: DataFrame) -> DataFrame:
             yield _pairs(found)
         yield _pairs(possible_pairs(current, rows))
 
-    return (dealt.repartition(*place).sortWithinPartitions(*place)
-            .mapInArrow(compare, "a long, b long").distinct())
+    return dealt.repartition(*place).sortWithinPartitions(*place).mapInArrow(compare, "a long, b long")
 
 
 def _pairs(found: list[tuple[int, int]]) -> pa.RecordBatch:
@@ -235,15 +235,18 @@ def _pairs(found: list[tuple[int, int]]) -> pa.RecordBatch:
 
 def possible_pairs(place: tuple | None, rows: list[tuple]) -> list[tuple[int, int]]:
     """Pairs of one tile that size and bitmap allow.  Rows of the upper band
-    alone are left to the next tile, rows of one block to the tile of that block."""
+    alone are left to the next tile, rows of one block to the tile of that block,
+    and rows that share an earlier key to the tile of that key."""
     if len(rows) < 2:
         return []
-    own, band, node, root, size, bitmap = (list(c) for c in zip(*rows))
+    own, band, node, root, size, bitmap, keys = (list(c) for c in zip(*rows))
     width = min(map(len, bitmap))
     if width >= 8:
         bits = np.stack([folded(np.frombuffer(b, np.uint8), width) for b in bitmap]).view(np.uint64)
     own, band, node, root, size = (np.array(c, np.int64) for c in (own, band, node, root, size))
-    _, tile, i, j = place
+    key, tile, i, j = place
+    earlier = np.array(keys, np.int64)
+    earlier = earlier[:, :int(np.flatnonzero(earlier[0] == key)[0])]
     found = []
     for k in range(len(rows) - 1):
         rest = slice(k + 1, None)
@@ -257,6 +260,7 @@ def possible_pairs(place: tuple | None, rows: list[tuple]) -> list[tuple[int, in
             differ = np.bitwise_count(bits[k + 1 + near] ^ bits[k]).sum(1, dtype=np.int64)
             overlap = (total[near] - differ) // 2
             near = near[OF * overlap >= SHARE * (total[near] - overlap)]
+            near = near[~(earlier[k + 1 + near] == earlier[k]).any(1)]
             found += [(int(max(node[k], node[k + 1 + m])), int(min(node[k], node[k + 1 + m]))) for m in near]
     return found
 

@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
 from retailspark.llm import fingerprints, jaccard_join, license_scan, sentencepiece_codec
 from retailspark.llm.components import components
@@ -108,6 +109,15 @@ def test_groups_equal_brute_force(spark, odd_documents):
     assert Counter(tuple(r) for r in got) == groups_by_brute_force(docs)
 
 
+def test_tiles_name_every_pair_once(spark):
+    words = [f"w{i}" for i in range(80)]
+    docs = [(n, " ".join([*words[:6 * n], "changed", *words[6 * n + 1:]])) for n in range(12)]
+    classes = jaccard_join.document_sets(spark.createDataFrame(docs, "doc_id long, text string")).withColumn("node", F.col("doc_id"))
+    meetings = classes.select("node", F.col("node").alias("root"), F.explode("keys").alias("key"))
+    pairs = sorted((r["b"], r["a"]) for r in jaccard_join.tile_pairs(meetings, classes).collect())
+    assert pairs == [(a, b) for a in range(12) for b in range(a + 1, 12)]
+
+
 def test_groups_of_nothing(no_documents):
     assert jaccard_join.near_duplicate_groups(no_documents).count() == 0
 
