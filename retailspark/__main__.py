@@ -36,7 +36,7 @@ def main(argv=None) -> None:
         landing.daily_landing_load(read_invoice_lines(spark, args.tables), args.out)
     elif args.job == "segment":
         run_date = dt.date.fromisoformat(args.run_date) if args.run_date else dt.date.today()
-        segments.run_segmentation(cleaning.cleaned_lines(spark, args.tables), args.out, run_date, args.force_train)
+        segments.publish_and_segment(cleaning.cleaned_lines(spark, args.tables), args.out, run_date, args.force_train)
     elif args.job == "baskets":
         basket.basket_analysis(cleaning.cleaned_lines(spark, args.tables), args.out)
     elif args.job == "demand":

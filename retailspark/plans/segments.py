@@ -17,6 +17,7 @@ from retailspark.schema import PROFILE_FEATURES
 from retailspark.session import materialize, scratch_path
 from retailspark.sources import models
 from retailspark.sources.sinks import publish
+from retailspark.sources.tables import read_lines
 
 _Q = ", ".join(f"quantile_cont({c}, [0.25, 0.5, 0.75]) AS q_{c}" for c in PROFILE_FEATURES)
 _SCALED = ", ".join(
@@ -241,7 +242,14 @@ def run_segmentation(lines: DataFrame, out_root: str, run_date: dt.date, force_t
     return models.read_run_records(spark, records_root).filter(F.col("run_date") == F.lit(run_date))
 
 
+def publish_and_segment(lines: DataFrame, out_root: str, run_date: dt.date, force_train: bool = False) -> DataFrame:
+    """Publish cleaned lines under ``run_date`` and segment the customers of that
+    run date alone; earlier run dates in the folder are not read."""
+    published = publish(lines, out_root, "lines", run_date)
+    return run_segmentation(read_lines(lines.sparkSession, published, run_date), out_root, run_date, force_train)
+
+
 def run_segmentation_job(spark: SparkSession, root: str) -> DataFrame:
     lines = cleaned_lines(spark, root)
     run_date = lines.agg(F.max("landed_date")).first()[0]
-    return run_segmentation(lines, scratch_path(spark, "segmentation"), run_date)
+    return publish_and_segment(lines, scratch_path(spark, "segmentation"), run_date)
