@@ -88,6 +88,28 @@ def test_a_conversation_that_never_ends_is_split(spark):
     assert sum(r.n_turns for r in got) == 6000 and max(r.n_turns for r in got) == chat_perspectives.PART_TURNS
 
 
+def test_parts_of_a_long_dialogue_join_for_every_participant(spark):
+    # An invented chat: "cy" speaks once, and many turns share a number or have none.
+    said = [(0, "system", "Be kind."), (1, "cy", "Hello"), *((n, "ab"[n % 2], f"turn {n}") for n in range(2, 100)),
+            *((100, "a", f"again {n:03}") for n in range(300)), (101, "system", "Be brief."), *((None, "b", f"late {n:03}") for n in range(300))]
+    rows = [(i, *turn) for i in (7, None) for turn in said] + [(8, 0, "a", "short"), (8, None, "b", "one")]
+    turns = spark.createDataFrame(rows[::-1], "conv_id long, turn long, role string, text string").repartition(5)
+    got = chat_perspectives.rotate_perspectives(turns).collect()
+    assert {(r.conv_id, r.speaker) for r in got} == {(i, s) for i in (7, None) for s in ("a", "b", "cy")} | {(8, "a"), (8, "b")}
+    for conv_id in (7, None):
+        for speaker in ("a", "b", "cy"):
+            heads = {speaker: "assistant", "system": "system"}
+            want = "".join(f"<|im_start|>{heads.get(who, f'user name={who}')}\n{text}<|im_end|>\n" for _, who, text in said)
+            parts = sorted((r for r in got if (r.conv_id, r.speaker) == (conv_id, speaker)), key=lambda r: r.part)
+            assert [r.part for r in parts] == list(range(-(-len(said) // chat_perspectives.PART_TURNS)))
+            assert "".join(r.text for r in parts) == want
+            assert all(want[r.start:r.start + len(r.text)] == r.text for r in parts)
+            assert [r.system.count("Be kind.") for r in parts] == [0] + [1] * (len(parts) - 1)
+            assert parts[-1].system == "<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>system\nBe brief.<|im_end|>\n"
+            own = [r.text[s.start:s.end] for r in parts for s in r.learned]
+            assert own == [f"{text}<|im_end|>\n" for _, who, text in said if who == speaker]
+
+
 def test_pages_keep_only_the_article(spark):
     # Invented markup with unclosed tags, an advert and reader comments.
     page = ("<html><head><title>t</title><script>var a='</p>'</script></head><body><nav><a>Menu</a></nav><article><h1>A &amp; B</h1>"
