@@ -127,6 +127,26 @@ def test_runs_shared_by_pages_are_boilerplate():
     assert page_text.own_text([[shared, text] for text in own]) == own
 
 
+def test_runs_shared_by_few_pages_of_a_large_host(spark):
+    # Invented pages without an article: each notice is on two of them, each menu on every page of its host.
+    def blocks(host, n):
+        notice = " ".join(f"notice{n // 2}word{i}" for i in range(9))
+        return [f"menu of {host} with a few more words than eight in it", notice, f"page{n} has its own words", "short"]
+
+    sizes = {"large": 3 * page_text.GROUP_PAGES, "small": 20}
+    rows = [(n, f"http://{host}/{n}", "".join(f"<p>{b}</p>" for b in blocks(host, n))) for host, size in sizes.items() for n in range(size)]
+    alone = "this page has a copy and nothing else that is like it"
+    copies = 2 * [(9000, f"http://{host}/copy", f"<p>{alone}</p>") for host in sizes]
+    got = page_text.extract_text(spark.createDataFrame(rows + copies, "page_id long, url string, html string")).collect()
+    texts = Counter((r.url, r.text) for r in got)
+    for host, size in sizes.items():
+        assert texts.pop((f"http://{host}/copy", alone)) == 2
+        own = page_text.own_text([blocks(host, n) for n in range(size)])
+        assert own[5] == "page5 has its own words short"
+        assert all(texts.pop((f"http://{host}/{n}", text)) == 1 for n, text in enumerate(own))
+    assert not texts
+
+
 def test_pipeline_stages(spark, small):
     import corpus_pipeline
 
