@@ -151,7 +151,10 @@ def fit_forecaster(features: DataFrame, feature_cols: list[str], target: str = "
 
 def _series_forecast(pdf: pd.DataFrame, key: str, target: str, lags: tuple, train: float) -> pd.DataFrame:
     """Ridge regression on lagged values and weekday for one series, against
-    the training-mean baseline on the last ``1 - train`` share of rows."""
+    the training-mean baseline on the last ``1 - train`` share of rows.
+
+    Test days are those of that share with all lags.  A series too short to fit
+    has both rows with null scores."""
     pdf = pdf.sort_values("day").reset_index(drop=True)
     y = pdf[target].astype("float64").to_numpy()
     n = len(y)
@@ -161,19 +164,18 @@ def _series_forecast(pdf: pd.DataFrame, key: str, target: str, lags: tuple, trai
     cut = int(np.floor(train * n))
     tr = valid & (np.arange(n) < cut)
     te = valid & (np.arange(n) >= cut)
-    out = []
+    out = [{key: pdf[key].iloc[0], "model": name, "test_days": int(te.sum())} for name in ("ridge", "baseline")]
     if tr.sum() >= 2 and te.sum() >= 1:
         A = np.column_stack([np.ones(tr.sum()), X[tr]])
         coef = np.linalg.solve(A.T @ A + 1e-3 * np.eye(A.shape[1]), A.T @ y[tr])
         pred = np.column_stack([np.ones(te.sum()), X[te]]) @ coef
         base = np.full(te.sum(), y[tr].mean())
-        for name, p in (("ridge", pred), ("baseline", base)):
+        for row, p in zip(out, (pred, base)):
             err = y[te] - p
             sst = ((y[te] - y[te].mean()) ** 2).sum()
-            out.append({key: pdf[key].iloc[0], "model": name, "test_days": int(te.sum()),
-                        "r2": float(1 - (err ** 2).sum() / sst) if sst > 0 else None,
-                        "rmse": float(np.sqrt((err ** 2).mean())), "mae": float(np.abs(err).mean()),
-                        "mape": float((np.abs(err) / np.maximum(np.abs(y[te]), 1e-12)).mean())})
+            row |= {"r2": float(1 - (err ** 2).sum() / sst) if sst > 0 else None,
+                    "rmse": float(np.sqrt((err ** 2).mean())), "mae": float(np.abs(err).mean()),
+                    "mape": float((np.abs(err) / np.maximum(np.abs(y[te]), 1e-12)).mean())}
     return pd.DataFrame(out, columns=[key, "model", "test_days", "r2", "rmse", "mae", "mape"])
 
 

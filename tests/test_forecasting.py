@@ -32,6 +32,13 @@ def test_per_series_forecast_beats_the_mean_on_held_out_days(spark):
         assert got[(c, "ridge")]["test_days"] == got[(c, "baseline")]["test_days"] > 0
 
 
+def test_series_too_short_to_fit_keep_their_rows(spark):
+    for days, test_days in ((1, 0), (9, 2), (11, 3)):
+        got = forecasting.forecast_by_series(_weekly_series(spark, days=days), "Country", "total_qty").collect()
+        assert sorted(tuple(r) for r in got) == [
+            (c, model, test_days, None, None, None, None) for c in ("A", "B") for model in ("baseline", "ridge")]
+
+
 def test_lag_features_only_look_back(spark):
     series = _weekly_series(spark, ("A",)).drop("Country").withColumns(
         {"total_sales": F.col("total_qty") * 2, "total_unique_item": F.lit(1)})
