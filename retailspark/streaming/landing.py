@@ -15,6 +15,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from retailspark.operators import cleaning, customers
 from retailspark.schema import CLEAN_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
@@ -40,16 +41,27 @@ def clean_landing(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
     return stream.sparkSession.read.parquet(out)
 
 
-def dedupe_landing(stream: DataFrame, out: str, checkpoint: str, lateness: str = "2 days") -> DataFrame:
+def dedupe_landing(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Drop exact repeats of landed rows, keeping the first arrival.
 
-    Repeats carry the same landing day, so state is kept per landing day and
-    evicted once the landing-day watermark has passed ``lateness``."""
-    keyed = stream.withColumn("_landed_ts", F.col("landed_date").cast("timestamp"))
-    unique = keyed.withWatermark("_landed_ts", lateness) \
-        .dropDuplicates([*RAW_COLUMNS, "_landed_ts"]).drop("_landed_ts")
-    _run(unique.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
-    return stream.sparkSession.read.parquet(out)
+    Repeats carry the same landing day, so each batch is compared with the rows
+    that earlier batches wrote for its landing days.  A file may arrive however
+    late and loses only rows that are already there."""
+    spark = stream.sparkSession
+    # The first batch needs a table to read; writing no rows replaces no batch.
+    _write_batch_part(spark.createDataFrame([], stream.schema), out, 0)
+    schema = StructType([*stream.schema, StructField("batch_id", LongType())])
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        days = [r[0] for r in batch.select("landed_date").distinct().collect()]
+        written = batch.sparkSession.read.schema(schema).parquet(out).filter(
+            (F.col("batch_id") < batch_id) & (F.col("landed_date").isin([d for d in days if d]) | F.col("landed_date").isNull()))
+        same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in RAW_COLUMNS]
+        fresh = batch.distinct().alias("new").join(written.alias("old"), same, "left_anti")
+        _write_batch_part(fresh, out, batch_id)
+
+    _run(stream.writeStream.foreachBatch(apply), checkpoint)
+    return spark.read.schema(schema).parquet(out).select(*RAW_COLUMNS)
 
 
 def _write_batch_part(df: DataFrame, path: str, batch_id: int) -> None:

@@ -1,4 +1,5 @@
 import os
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -65,6 +66,18 @@ def test_clean_and_dedupe_write_each_row_once(spark, small, scratch):
     assert sorted(dedup.collect(), key=str) == sorted(raw.distinct().collect(), key=str)
 
 
+def test_a_late_file_loses_only_repeats(spark, small, scratch):
+    raw, files = _split_files(spark, small, os.path.join(scratch, "in"))
+    src, out, checkpoint = (os.path.join(scratch, name) for name in ("src", "dd", "ck"))
+    os.makedirs(src)
+    # The newest landing days arrive first, the oldest last, and one file twice.
+    for i, path in enumerate([*files[::-1], files[-1]]):
+        (name,) = (f for f in os.listdir(path) if f.endswith(".parquet"))
+        shutil.copy(os.path.join(path, name), os.path.join(src, f"{i}.parquet"))
+        got = landing.dedupe_landing(landing.landing_stream(spark, src), out, checkpoint)
+    assert sorted(got.collect(), key=str) == sorted(raw.distinct().collect(), key=str)
+
+
 def test_streaming_rfm_equals_batch(spark, small, scratch):
     raw, files = _split_files(spark, small, os.path.join(scratch, "in"))
     src = os.path.join(scratch, "src")
