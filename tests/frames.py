@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 
+import duckdb
 import numpy as np
 import pandas as pd
 
+TABLES = ["invoice_lines", "stored_pages", "shop_responses", "category_trees", "holiday_responses"]
+
 
 def _norm_value(v, digits: int):
     if v is None:
@@ -66,3 +70,13 @@ def assert_same_rows(spark_df, expected_pdf: pd.DataFrame, digits: int = 9):
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for a, b in zip(got, want):
         assert a == b, f"first difference:\n spark  {a}\n oracle {b}"
+
+
+def duck(root: str):
+    """DuckDB over the tables of one folder, each a view under its name."""
+    con = duckdb.connect()
+    for t in TABLES:
+        path = os.path.join(root, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con
