@@ -9,15 +9,19 @@ length do is rejected.
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailspark.llm.arrow import keep_rows, map_rows
 from retailspark.llm.folds import held_out, sampled, training_rows
+from retailspark.llm.stored import stored
 from retailspark.sources.tables import read_table
 
 BUCKETS = 1 << 13
@@ -26,8 +30,11 @@ SAMPLE_DOCS = 4000
 CENTROIDS = 3
 UNDETERMINED = "und"
 PIECE_CHARS = 1 << 18
-#: Texts with fewer letter groups say too little about their distance to be rejected.
-REJECT_FROM_GRAMS = 128
+#: Sizes of the draws, in letter groups, that stand for short texts.
+SHORT_GRAMS = (4, 8, 16, 32, 64, 128)
+FLOOR_PART = 3
+#: Tasks that share the training sample, whatever the size of the table.
+FIT_TASKS = 16
 
 
 @cache
@@ -83,8 +90,7 @@ class LanguageModel:
         cosine = self.centroids @ self.vector(counts)
         best = int(cosine.argmax())
         score = float(min(max(cosine[best], 0.0), 1.0))
-        return self.languages[best], score, bool(
-            counts.sum() >= REJECT_FROM_GRAMS and score < self.floor[length_band(counts)])
+        return self.languages[best], score, bool(score < self.floor[length_band(counts)])
 
 
 def length_band(counts: np.ndarray) -> int:
@@ -105,48 +111,18 @@ def cluster(vectors: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
     return centres
 
 
-def fit_vectors(languages: list[str], counts: np.ndarray, k: int = CENTROIDS) -> LanguageModel:
-    """Fit idf weights, centroids and rejection floors to gram counts.
-
-    The floor of a length is half the cosine that 99% of the training texts of
-    that length reach, and never higher than the floor of longer texts.
-    """
-    seen = (counts > 0).sum(0)
-    model = LanguageModel(np.log((1 + len(counts)) / (1 + seen)).astype(np.float32) + 1, np.zeros((0, BUCKETS), np.float32),
-                          [], np.zeros(64, np.float32))
-    if not len(counts):
-        return model
-    vectors = np.stack([model.vector(c) for c in counts])
-    names = np.array(languages, dtype=object)
-    centres = []
-    for name in sorted(set(languages)):
-        found = cluster(vectors[names == name], k)
-        centres.append(found)
-        model.languages += [name] * len(found)
-    model.centroids = np.concatenate(centres)
-    best = (vectors @ model.centroids.T).max(1)
-    bands = np.array([length_band(c) for c in counts])
-    lowest = np.inf
-    for band in range(63, -1, -1):
-        here = best[bands == band]
-        if len(here):
-            lowest = min(lowest, float(np.quantile(here, 0.01)) / 2)
-        model.floor[band] = lowest if band >= bands.min() else 0
-    model.floor[np.isinf(model.floor)] = model.floor[bands.max()]
-    return model
-
-
 def fit(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageModel:
     """Fit on a hash sample of at most about ``sample_docs`` rows of ``docs``
     (columns ``doc_id``, ``text``, ``lang``), the same share for each language.
 
-    Rows with a null language or no letter teach nothing.  Without any training
-    row the model knows no language and rejects every text.
+    Each language is clustered in its own task; only document frequencies,
+    centroids and rejection floors reach the driver.  Rows with a null language
+    or no letter teach nothing.  Without any training row the model knows no
+    language and rejects every text.
     """
     known = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text", "lang")
-    picked = sampled(known, "lang", sample_docs)
 
-    def make():
+    def count():
         def step(lang, text):
             counts = [gram_counts(t) for t in text]
             keep = [i for i, c in enumerate(counts) if c is not None]
@@ -154,10 +130,66 @@ def fit(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageModel:
                     "counts": [np.minimum(counts[i], 65535).astype(np.uint16).tobytes() for i in keep]}
         return step
 
-    rows = map_rows(picked.select("lang", "text"), make, "lang string, counts binary").collect()
-    rows.sort(key=lambda r: (r.lang, bytes(r.counts)))
-    counts = np.array([np.frombuffer(r.counts, np.uint16) for r in rows]).reshape(-1, BUCKETS)
-    return fit_vectors([r.lang for r in rows], counts)
+    sample = stored(map_rows(sampled(known, "lang", sample_docs).select("lang", "text"), count,
+                             "lang string, counts binary").repartition(FIT_TASKS))
+    model = LanguageModel(_idf(sample), np.zeros((0, BUCKETS), np.float32), [], np.zeros(64, np.float32))
+
+    def centres(rows: pa.Table) -> pa.Table:
+        counts = sorted(c.as_py() for c in rows.column("counts"))
+        found = cluster(np.stack([model.vector(np.frombuffer(c, np.uint16)) for c in counts]), CENTROIDS)
+        return pa.table({"lang": [rows.column("lang")[0].as_py()] * len(found), "centroid": [c.tobytes() for c in found]})
+
+    found = sample.groupBy("lang").applyInArrow(centres, "lang string, centroid binary").collect()
+    if found:
+        found.sort(key=lambda r: (r.lang, bytes(r.centroid)))
+        model.languages = [r.lang for r in found]
+        model.centroids = np.stack([np.frombuffer(r.centroid, np.float32) for r in found])
+        model.floor = _floors(sample, model)
+    return model
+
+
+def _idf(sample: DataFrame) -> np.ndarray:
+    """Inverse document frequency of every bucket, summed up task by task."""
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        docs, seen = 0, np.zeros(BUCKETS, np.int64)
+        for batch in batches:
+            docs += batch.num_rows
+            for counts in batch.column(0).to_pylist():
+                seen += np.frombuffer(counts, np.uint16) > 0
+        yield pa.RecordBatch.from_pydict({"docs": [docs], "seen": [seen.tobytes()]})
+
+    parts = sample.select("counts").mapInArrow(add_up, "docs long, seen binary").collect()
+    seen = sum((np.frombuffer(p.seen, np.int64) for p in parts), np.zeros(BUCKETS, np.int64))
+    return np.log((1 + sum(p.docs for p in parts)) / (1 + seen)).astype(np.float32) + 1
+
+
+def _floors(sample: DataFrame, model: LanguageModel) -> np.ndarray:
+    """Cosine that a text of each length must reach.
+
+    It is a third of what 99% of the training texts of that length reach, and never
+    higher than the floor of longer texts.  Short lengths are judged on letter
+    groups drawn from the training texts.
+    """
+    def make():
+        def step(packed):
+            bands, cosines = [], []
+            for c in packed:
+                counts = np.frombuffer(c, np.uint16).astype(np.int64)
+                total = int(counts.sum())
+                draw = np.random.default_rng(zlib.crc32(c))
+                for shown in [counts, *(draw.multinomial(n, counts / total) for n in SHORT_GRAMS if n < total)]:
+                    bands.append(length_band(shown))
+                    cosines.append(float((model.centroids @ model.vector(shown)).max()))
+            return {"band": bands, "cosine": cosines}
+        return step
+
+    lowest = {r.band: r.low for r in map_rows(sample.select("counts"), make, "band int, cosine double")
+              .groupBy("band").agg(F.percentile("cosine", F.lit(0.01)).alias("low")).collect()}
+    floor, low = np.zeros(64, np.float32), lowest[max(lowest)] / 2
+    for band in range(63, -1, -1):
+        low = min(low, lowest.get(band, np.inf) / FLOOR_PART)
+        floor[band] = low
+    return floor
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -24,6 +24,12 @@ def test_odd_texts_have_defined_languages(odd_documents, no_documents):
     assert language_id.predict_languages(no_documents, language_id.fit(no_documents)).count() == 0
 
 
+def test_short_texts_in_unknown_scripts_are_rejected(spark, data_root):
+    model = language_id.fit(spark.read.parquet(os.path.join(data_root, "sf0.1", "documents.parquet")))
+    foreign = ["Привет, как дела?", "こんにちは、元気ですか", "สวัสดีครับ", "Привет, как дела? " * 200]
+    assert all(model.predict(t)[2] for t in foreign)
+
+
 def test_toxicity_of_held_out_documents(spark, data_root):
     root = os.path.join(data_root, "sf0.1")
     got = toxicity.document_toxicity(spark, root).join(spark.read.parquet(f"{root}/labels.parquet"), "doc_id").filter("held_out")
