@@ -155,3 +155,20 @@ def pair_rules(basket_df: DataFrame, key: str, min_support: float) -> DataFrame:
             .select(key, "antecedent", "consequent", (F.col("both") / F.col("total")).alias("support"),
                     (F.col("both") / F.col("n_a")).alias("confidence"),
                     (F.col("both") * F.col("total") / (F.col("n_a") * F.col("n_c"))).alias("lift")))
+
+
+def recommend(lines: DataFrame, rules: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` products each customer is most likely to add next.
+
+    ``lines`` are merchandise lines, ``rules`` single-product rules (``antecedent``,
+    ``consequent``, ``confidence``).  A product is a candidate if it follows from
+    one that the customer has bought and was not bought yet; its score is the
+    highest confidence among those rules.  Ties go to the smaller description.
+    """
+    owned = lines.filter("Quantity > 0").select("CustomerID", "Description").distinct()
+    followed = (owned.join(rules, owned["Description"] == rules["antecedent"])
+                .groupBy("CustomerID", F.col("consequent").alias("Description")).agg(F.max("confidence").alias("score")))
+    best = Window.partitionBy("CustomerID").orderBy(F.desc("score"), "Description")
+    return (followed.join(owned, ["CustomerID", "Description"], "left_anti")
+            .withColumn("rank", F.row_number().over(best).cast("int")).filter(F.col("rank") <= n)
+            .select("CustomerID", "rank", "Description", "score"))

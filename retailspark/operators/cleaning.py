@@ -8,7 +8,7 @@ function so that jobs can compose them with ``DataFrame.transform``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailspark.schema import ANONYMOUS_CUSTOMER, CLEAN_COLUMNS, NO_DESCRIPTION
@@ -62,6 +62,36 @@ def canonical_descriptions(lines: DataFrame) -> DataFrame:
     )
 
 
+def descriptions_by_day(lines: DataFrame) -> DataFrame:
+    """The description each code carries on every landing day on which it has
+    rows: the most frequent one of all rows landed so far.
+
+    Expects filled descriptions and upper-cased codes; returns ``StockCode,
+    landed_date, description``.  Counts only grow, so a day's winner is the
+    highest running count of any day up to then.  Ties go to the smallest text.
+    """
+    daily = lines.groupBy("StockCode", "Description", "landed_date").agg(F.count(F.lit(1)).alias("n"))
+    count = F.sum("n").over(Window.partitionBy("StockCode", "Description").orderBy("landed_date"))
+    best = F.min(F.struct(F.negative("count"), "Description")).over(Window.partitionBy("StockCode").orderBy("landed_date"))
+    return (daily.withColumn("count", count).withColumn("best", best).groupBy("StockCode", "landed_date")
+            .agg(F.first("best.Description").alias("description")))
+
+
+def product_dimension(lines: DataFrame) -> DataFrame:
+    """Product dimension with its history: one row per code and unbroken period
+    with one description.
+
+    ``version`` numbers a code's periods in time order.  ``valid_from`` is the
+    first landing day of a period and ``valid_to`` the first day of the next one,
+    null for the current period.  Input as for ``descriptions_by_day``.
+    """
+    by_day = Window.partitionBy("StockCode").orderBy("landed_date")
+    changes = (descriptions_by_day(lines).withColumn("before", F.lag("description").over(by_day))
+               .filter(~F.col("before").eqNullSafe(F.col("description"))))
+    return changes.select("StockCode", F.row_number().over(by_day).cast("int").alias("version"), "description",
+                          F.col("landed_date").alias("valid_from"), F.lead("landed_date").over(by_day).alias("valid_to"))
+
+
 def apply_canonical_descriptions(lines: DataFrame, lookup: DataFrame) -> DataFrame:
     """Replace each line's description by its code's canonical one.
 

@@ -1,8 +1,9 @@
 """Row filters used before modelling: outlier fences, z-scores, merchandise
 and adjustment classes.
 
-Statistics come from scalar subqueries: Spark evaluates the one-row
-aggregate once and uses it as a constant in the filter, without a join.
+Statistics are a few numbers that the filter uses as constants, without a join.
+The quartiles are computed when a fence filter is built, so give it lines that are
+stored or cheap to read again.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retailspark.operators.quantiles import exact_quantiles
 from retailspark.schema import ANONYMOUS_CUSTOMER, NON_MERCHANDISE_CODES
 
 
@@ -24,13 +26,13 @@ def _with_stats(df: DataFrame, stats) -> DataFrame:
 
 def iqr_filter(df: DataFrame, col: str = "total_spend", k: float = 1.5) -> DataFrame:
     """Rows strictly inside ``(p25 - k*IQR, p75 + k*IQR)``; quartiles are
-    interpolated; rows on a fence are dropped; zero spread keeps every row."""
-    stats = df.agg(F.percentile(F.col(col), F.array(F.lit(0.25), F.lit(0.75))).alias("q"))
-    p25, p75 = F.col("_st")[0], F.col("_st")[1]
-    iqr = p75 - p25
-    x = F.col(col)
-    inside = (x > p25 - F.lit(k) * iqr) & (x < p75 + F.lit(k) * iqr)
-    return _with_stats(df, stats).filter((iqr == 0) | inside).drop("_st")
+    interpolated; rows on a fence are dropped; zero spread keeps every row, and a
+    column without values none."""
+    p25, p75 = exact_quantiles(df, [col], [0.25, 0.75])[col]
+    if p25 is None:
+        return df.filter(F.lit(False))
+    reach = k * (p75 - p25)
+    return df.filter(F.lit(reach == 0) | ((F.col(col) > p25 - reach) & (F.col(col) < p75 + reach)))
 
 
 def zscore_filter(df: DataFrame, col: str = "total_spend", limit: float = 3.0) -> DataFrame:

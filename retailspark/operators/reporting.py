@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailspark.schema import NON_PRODUCT_CODES
+from retailspark.operators.quantiles import exact_quantiles
+from retailspark.schema import ANONYMOUS_CUSTOMER, NON_PRODUCT_CODES
 
 GRAINS = ("hour", "day", "week", "month")
 
@@ -30,22 +31,22 @@ def null_profile(df: DataFrame) -> DataFrame:
 
 def describe(df: DataFrame, cols: list[str]) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max of
-    each column, one row per column, from a single aggregation."""
+    each column, one row per column."""
+    quartiles = exact_quantiles(df, cols, [0.25, 0.5, 0.75])
     aggs = []
     for i, c in enumerate(cols):
         x = F.col(c).cast("double")
         aggs += [
             F.count(x).alias(f"n{i}"), F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}"),
             F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}"),
-            F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{i}"),
         ]
     wide = df.agg(*aggs)
     rows = [
         F.struct(
             F.lit(c).alias("column"), F.col(f"n{i}").alias("count"), F.col(f"m{i}").alias("mean"),
             F.col(f"s{i}").alias("stddev"), F.col(f"lo{i}").alias("min"),
-            F.col(f"q{i}")[0].alias("p25"), F.col(f"q{i}")[1].alias("median"),
-            F.col(f"q{i}")[2].alias("p75"), F.col(f"hi{i}").alias("max"))
+            *[F.lit(q).cast("double").alias(name) for q, name in zip(quartiles[c], ["p25", "median", "p75"])],
+            F.col(f"hi{i}").alias("max"))
         for i, c in enumerate(cols)
     ]
     return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
@@ -144,6 +145,27 @@ def monthly_growth(lines: DataFrame) -> DataFrame:
     return sums.select("Country", "month", "sales", growth.alias("growth"))
 
 
+def dashboard_cube(lines: DataFrame) -> DataFrame:
+    """Sales by month, country and product with every subtotal; null means all.
+
+    Lines are added up per invoice, customer and product first, and the eight
+    levels come from one pass over those.  ``customers`` leaves out the anonymous
+    buyer.  ``growth`` compares ``sales`` with the calendar month before, and is
+    null without one, when that was 0, and for rows over all months.
+    """
+    dims = ["month", "Country", "StockCode"]
+    small = (lines.withColumn("month", F.trunc(F.col("InvoiceDate").cast("date"), "month"))
+             .groupBy(*dims, "InvoiceNo", "CustomerID").agg(F.sum("total_spend").alias("spend"), F.sum("Quantity").alias("units")))
+    customer = F.when(F.col("CustomerID") != ANONYMOUS_CUSTOMER, F.col("CustomerID"))
+    cells = small.cube(*dims).agg(
+        F.round(F.sum("spend"), 3).alias("sales"), F.sum("units").alias("units"),
+        F.count_distinct("InvoiceNo").alias("invoices"), F.count_distinct(customer).alias("customers"))
+    series = Window.partitionBy("Country", "StockCode").orderBy("month")
+    before = F.lag("sales").over(series)
+    growth = F.when(F.lag("month").over(series) == F.add_months("month", -1), F.try_divide(F.col("sales") - before, before))
+    return cells.filter("invoices > 0").select(*dims, "sales", "units", "invoices", "customers", growth.alias("growth"))
+
+
 # Rule names of the line audit, in reporting order.
 AUDIT_RULES = ["null_description", "null_customer", "negative_price", "negative_quantity",
                "huge_quantity", "huge_price", "non_product_code", "odd_description"]

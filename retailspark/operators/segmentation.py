@@ -14,25 +14,28 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from retailspark.operators.quantiles import exact_quantiles
 from retailspark.schema import PROFILE_FEATURES
 
 
+def fit_scaler(profile: DataFrame, cols: list[str] | None = None) -> dict[str, tuple[float, float]]:
+    """Median and interquartile range of every feature; a zero range becomes 1."""
+    quartiles = exact_quantiles(profile, cols or PROFILE_FEATURES, [0.25, 0.5, 0.75])
+    return {c: (q[1] or 0.0, (q[2] - q[0] if q[0] is not None else 0.0) or 1.0) for c, q in quartiles.items()}
+
+
+def scale(profile: DataFrame, scaler: dict[str, tuple[float, float]], key: str = "CustomerID") -> DataFrame:
+    """``(x - median) / range`` per feature, as ``key, features array<double>``."""
+    return profile.select(key, F.array(*[(F.col(c).cast("double") - F.lit(median)) / F.lit(reach)
+                                         for c, (median, reach) in scaler.items()]).alias("features"))
+
+
 def robust_scale(profile: DataFrame, cols: list[str] | None = None, key: str = "CustomerID") -> DataFrame:
-    """``(x - median) / (p75 - p25)`` per feature with interpolated quantiles;
-    a zero range divides by 1.  Returns ``key, features array<double>``."""
-    cols = cols or PROFILE_FEATURES
-    qs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    stats = profile.agg(F.array(*[F.percentile(F.col(c).cast("double"), qs) for c in cols]).alias("q"))
-    withst = profile.withColumn("_st", stats.scalar())
-    scaled = []
-    for i, c in enumerate(cols):
-        q = F.col("_st")[i]
-        rng = q[2] - q[0]
-        scaled.append((F.col(c).cast("double") - q[1]) / F.when(rng == 0, F.lit(1.0)).otherwise(rng))
-    return withst.select(key, F.array(*scaled).alias("features"))
+    """Features centred by their median and divided by their interquartile range."""
+    return scale(profile, fit_scaler(profile, cols), key)
 
 
 def _with_vector(scaled: DataFrame) -> DataFrame:
@@ -55,22 +58,38 @@ def fit_kmeans(scaled: DataFrame, k: int, seed: int = 0, max_iter: int = 100, to
     return km.fit(_with_vector(scaled))
 
 
+def converged_centres(scaled: DataFrame, k: int, seed: int = 0) -> list[list[float]]:
+    """Centres of ``k`` segments, each the mean of the customers nearest to it.
+
+    Starts from a k-means fit and moves the centres on until no customer changes
+    its segment.  With fewer than ``k`` distinct rows there are fewer centres.
+    """
+    centres, seen = [list(map(float, c)) for c in fit_kmeans(scaled, k, seed).clusterCenters()], set()
+    while True:
+        means = (nearest_centre(scaled, centres).groupBy("cluster")
+                 .agg(F.array(*[F.avg(F.col("features")[i]) for i in range(len(centres[0]))]).alias("mean"),
+                      F.bit_xor(F.xxhash64("CustomerID")).alias("members")).orderBy("cluster").collect())
+        members = tuple(r["members"] for r in means)
+        centres = [list(r["mean"]) for r in means]
+        if members in seen:
+            return centres
+        seen.add(members)
+
+
 def inertia_curve(scaled: DataFrame, ks=range(1, 11), seed: int = 0) -> DataFrame:
-    """Within-cluster squared error for each k.  k = 1 is exact; larger k
-    come from k-means fits on the persisted features."""
-    spark = scaled.sparkSession
-    dims = len(scaled.select("features").first()["features"])
+    """Within-cluster squared error for each k after k-means has converged; 0 for a
+    k that no table of so few customers can fill."""
     data = scaled.persist()
-    n = data.count()
-    rows = []
+    n, rows = data.count(), []
     for k in ks:
-        if k == 1:
-            rows.append((1, float(single_cluster_inertia(data, dims).first()["inertia"] or 0.0)))
-        elif k <= n:
-            model = fit_kmeans(data, k, seed)
-            rows.append((int(k), float(model.summary.trainingCost)))
+        error = 0.0
+        if k == 1 and n:
+            error = single_cluster_inertia(data, len(data.first()["features"])).first()["inertia"]
+        elif k < n:
+            error = data.agg(F.sum(F.array_min(squared_distances(converged_centres(data, k, seed))))).first()[0]
+        rows.append((int(k), float(error)))
     data.unpersist()
-    return spark.createDataFrame(rows, "k int, inertia double")
+    return scaled.sparkSession.createDataFrame(rows, "k int, inertia double")
 
 
 def elbow(curves: DataFrame, threshold: float = 5.0, key: str = "curve_id") -> DataFrame:
@@ -126,20 +145,19 @@ def elbow(curves: DataFrame, threshold: float = 5.0, key: str = "curve_id") -> D
     return per.select(key, choice.cast("int").alias("k"))
 
 
-def nearest_centre(scaled: DataFrame, centres: list[list[float]]) -> DataFrame:
-    """Index of the nearest centre by Euclidean distance, lowest index on ties.
+def squared_distances(centres: list[list[float]]) -> Column:
+    """Squared distance of ``features`` to every centre.
 
     Centres are a small literal table (k x features) inlined into one
-    expression, so the assignment is a narrow projection."""
-    dists = []
-    for centre in centres:
-        diffs = [F.pow(F.col("features")[i] - F.lit(float(v)), 2) for i, v in enumerate(centre)]
-        total = diffs[0]
-        for d in diffs[1:]:
-            total = total + d
-        dists.append(total)
-    arr = F.array(*dists)
-    return scaled.withColumn("cluster", (F.array_position(arr, F.array_min(arr)) - 1).cast("int"))
+    expression, so all that uses it is a narrow projection."""
+    return F.array(*[sum((F.pow(F.col("features")[i] - F.lit(float(v)), 2) for i, v in enumerate(centre)), F.lit(0.0))
+                     for centre in centres])
+
+
+def nearest_centre(scaled: DataFrame, centres: list[list[float]]) -> DataFrame:
+    """Index of the nearest centre by Euclidean distance, lowest index on ties."""
+    away = squared_distances(centres)
+    return scaled.withColumn("cluster", (F.array_position(away, F.array_min(away)) - 1).cast("int"))
 
 
 def auto_segment(scaled: DataFrame, ks=range(1, 11), seed: int = 0, threshold: float = 5.0):
@@ -151,19 +169,37 @@ def auto_segment(scaled: DataFrame, ks=range(1, 11), seed: int = 0, threshold: f
     """
     curve = inertia_curve(scaled, ks, seed)
     k = elbow(curve.withColumn("curve_id", F.lit(0))).first()["k"]
-    if k <= 1:
-        centre = scaled.agg(F.array(*[F.avg(F.col("features")[i]) for i in range(
-            len(scaled.select("features").first()["features"]))]).alias("c")).first()["c"]
-        return scaled.withColumn("cluster", F.lit(0)), 1, [list(centre)], curve
-    model = fit_kmeans(scaled, k, seed)
-    centres = [list(map(float, c)) for c in model.clusterCenters()]
-    assigned = nearest_centre(scaled, centres)
-    sizes = {r["cluster"]: r["n"] for r in assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if scaled.isEmpty():
+        return scaled.withColumn("cluster", F.lit(0)), k, [], curve
+    centres = converged_centres(scaled, k, seed)
+    sizes = {r["cluster"]: r["n"] for r in nearest_centre(scaled, centres).groupBy("cluster").agg(F.count("*").alias("n")).collect()}
     order = sorted(range(len(centres)), key=lambda i: (-sizes.get(i, 0), centres[i]))
-    renumber = {old: new for new, old in enumerate(order)}
-    mapping = F.create_map(*[x for old, new in renumber.items() for x in (F.lit(old), F.lit(new))])
-    ordered_centres = [centres[old] for old in order]
-    return assigned.withColumn("cluster", mapping[F.col("cluster")].cast("int")), k, ordered_centres, curve
+    centres = [centres[i] for i in order]
+    return nearest_centre(scaled, centres), k, centres, curve
+
+
+def rate_segments(scaled: DataFrame, centres: list[list[float]]) -> DataFrame:
+    """Segment of every customer and how well it fits there.
+
+    ``silhouette`` compares the mean squared distance to the customer's own segment
+    with that to the closest other one.  The mean over a segment's customers is
+    the squared distance to its centre plus the segment's own spread, so the cost
+    grows with the customers and not with their pairs.  It is 0 for a customer
+    alone in its segment.  ``centres`` must be the means of their segments.
+    """
+    away = squared_distances(centres)
+    placed = nearest_centre(scaled, centres)
+    stats = {r["cluster"]: r for r in placed.groupBy("cluster").agg(
+        F.count("*").alias("n"), F.avg(F.array_min(away)).alias("spread")).collect()}
+    own, others = F.lit(None).cast("double"), []
+    for i in stats:
+        n, mean = stats[i]["n"], away[i] + F.lit(stats[i]["spread"])
+        if n > 1:
+            own = F.when(F.col("cluster") == i, mean * F.lit(n / (n - 1))).otherwise(own)
+        others.append(F.when(F.col("cluster") != i, mean))
+    a, b = F.col("a"), F.col("b")
+    return (placed.withColumn("a", own).withColumn("b", F.array_min(F.array(*others)) if others else F.lit(None).cast("double"))
+            .select("CustomerID", "cluster", F.coalesce(F.try_divide(b - a, F.greatest(a, b)), F.lit(0.0)).alias("silhouette")))
 
 
 def drop_small_segments(df: DataFrame, min_size: int = 2) -> DataFrame:

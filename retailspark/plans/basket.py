@@ -5,13 +5,14 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from retailspark.operators import basket, filters
 from retailspark.operators.cleaning import drop_defects
-from retailspark.plans.cleaning import CLEANED_LINES_CTE, cleaned_lines
+from retailspark.plans.cleaning import CLEANED_LINES_CTE, cleaned_lines, stored_lines
 from retailspark.plans.reports import _sql_list
 from retailspark.schema import NON_MERCHANDISE_CODES
-from retailspark.session import scratch_path
+from retailspark.session import scratch_path, stored
 
 BASKETS_SQL = f"""WITH {CLEANED_LINES_CTE},
 merch AS (SELECT * FROM cleaned WHERE CustomerID <> 0
@@ -67,7 +68,7 @@ def basket_analysis(lines: DataFrame, out_dir: str, min_support: float = 0.005)
 
 
 def basket_analysis_job(spark: SparkSession, root: str) -> DataFrame:
-    return basket_analysis(cleaned_lines(spark, root), scratch_path(spark, "basket-analysis"))
+    return basket_analysis(stored_lines(spark, root), scratch_path(spark, "basket-analysis"))
 
 
 def country_pair_rule_table(spark: SparkSession, root: str, min_support: float = 0.02) -> DataFrame:
@@ -77,6 +78,28 @@ def country_pair_rule_table(spark: SparkSession, root: str, min_support: float =
     return basket.pair_rules(located, "Country", min_support)
 
 
+def recommendation_table(spark: SparkSession, root: str, min_support: float = 0.005, n: int = 5) -> DataFrame:
+    """Products that customers have not bought yet but that often share a basket
+    with products they have."""
+    merch = stored(filters.merchandise_only(cleaned_lines(spark, root)))
+    rules = basket.pair_rules(basket.baskets(merch).withColumn("shop", F.lit(0)), "shop", min_support)
+    return basket.recommend(merch, rules, n)
+
+
+RECOMMEND_PRODUCTS_SQL = f"""WITH b AS ({BASKETS_SQL}), {CLEANED_LINES_CTE},
+i AS (SELECT InvoiceNo, unnest(items) AS item FROM b),
+t AS (SELECT count(*) AS total FROM b),
+one AS (SELECT item, count(*) AS n FROM i GROUP BY 1),
+rule AS (SELECT x.item AS a, y.item AS c, count(*) AS n FROM i x JOIN i y ON x.InvoiceNo = y.InvoiceNo AND x.item <> y.item GROUP BY 1, 2),
+good AS (SELECT a, c, rule.n / ia.n AS confidence FROM rule JOIN one ia ON ia.item = a JOIN one ic ON ic.item = c, t
+         WHERE rule.n * 200 >= total AND rule.n * total >= ia.n * ic.n),
+owned AS (SELECT DISTINCT CustomerID, Description FROM cleaned WHERE CustomerID <> 0 AND Quantity > 0
+          AND StockCode NOT IN ({_sql_list(NON_MERCHANDISE_CODES)}) AND total_spend >= 0),
+next AS (SELECT CustomerID, c AS Description, max(confidence) AS score FROM owned JOIN good ON a = Description GROUP BY 1, 2)
+SELECT CustomerID, CAST(row_number() OVER (PARTITION BY CustomerID ORDER BY score DESC, Description) AS INTEGER) AS rank,
+       Description, score
+FROM next ANTI JOIN owned USING (CustomerID, Description) QUALIFY rank <= 5"""
+
 COUNTRY_PAIR_RULES_SQL = f"""WITH {CLEANED_LINES_CTE},
 merch AS (SELECT * FROM cleaned WHERE CustomerID <> 0
           AND StockCode NOT IN ({_sql_list(NON_MERCHANDISE_CODES)}) AND total_spend >= 0),

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from retailspark.operators import cleaning
+from retailspark.session import stored
 from retailspark.sources.tables import read_invoice_lines
 
 # Cleaned invoice lines over the raw ``invoice_lines`` view, as CTEs ending in
@@ -52,6 +53,11 @@ def cleaned_lines(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.clean_invoices(read_invoice_lines(spark, root))
 
 
+def stored_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned invoice lines, computed once, for jobs that read them several times."""
+    return stored(cleaned_lines(spark, root))
+
+
 def canonical_description_table(spark: SparkSession, root: str) -> DataFrame:
     """Most frequent description per upper-cased code, with its variant and
     row counts: the lookup that cleaning joins back."""

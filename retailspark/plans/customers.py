@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from retailspark.operators import customers
+from retailspark.operators import churn, customers, refunds
 from retailspark.operators.cleaning import drop_anonymous
 from retailspark.plans.cleaning import CLEANED_LINES_CTE, cleaned_lines
-
+from retailspark.session import stored
 
 
 def half_up(total: str, count: str, unit: int) -> str:
@@ -194,3 +196,24 @@ def recency_density_table(spark: SparkSession, root: str) -> DataFrame:
 
 def correlation_table(spark: SparkSession, root: str) -> DataFrame:
     return customers.correlation_matrix(customer_profile_table(spark, root))
+
+
+def refund_match_table(spark: SparkSession, root: str) -> DataFrame:
+    """The purchase that each refunded line most likely returns."""
+    return refunds.match_refunds(cleaned_lines(spark, root))
+
+
+def churn_prediction_table(spark: SparkSession, root: str, cutoff: dt.datetime = dt.datetime(2023, 9, 1)) -> DataFrame:
+    """Chance that each customer buys nothing in the 90 days from ``cutoff``."""
+    return churn.churn_prediction(stored(identified_lines(spark, root)), cutoff)
+
+
+MATCH_REFUNDS_SQL = f"""WITH {CLEANED_LINES_CTE},
+bought AS (SELECT CustomerID, StockCode, InvoiceDate, max(InvoiceNo) AS InvoiceNo FROM cleaned
+           WHERE Quantity > 0 AND CustomerID <> 0 GROUP BY ALL),
+refund AS (SELECT * FROM cleaned WHERE CustomerID <> 0 AND Quantity < 0 AND UnitPrice > 0 AND Description <> 'Discount')
+SELECT r.InvoiceNo, r.StockCode, r.Quantity, r.InvoiceDate, r.CustomerID, r.total_spend,
+       b.InvoiceNo AS purchase_invoice, b.InvoiceDate AS purchase_date,
+       CAST(floor(epoch(r.InvoiceDate - b.InvoiceDate) / 86400) AS BIGINT) AS days
+FROM refund r ASOF LEFT JOIN bought b
+  ON r.CustomerID = b.CustomerID AND r.StockCode = b.StockCode AND r.InvoiceDate > b.InvoiceDate"""

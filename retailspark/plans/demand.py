@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from retailspark.operators import demand, filters, forecasting
 from retailspark.operators.cleaning import drop_defects
-from retailspark.plans.cleaning import CLEANED_LINES_CTE, cleaned_lines
+from retailspark.plans.cleaning import CLEANED_LINES_CTE, cleaned_lines, stored_lines
 from retailspark.plans.reports import TRIMMED_CTE
 from retailspark.session import materialize, scratch_path
 from retailspark.sources.holidays import read_holidays
@@ -313,14 +313,14 @@ def demand_feature_frame(lines: DataFrame, holidays: DataFrame, segments: DataFr
 
 def demand_features_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Build the demand feature table, write it as Parquet and return it read back."""
-    feat = demand_feature_frame(cleaned_lines(spark, root), holiday_table(spark, root))
+    feat = demand_feature_frame(stored_lines(spark, root), holiday_table(spark, root))
     out = os.path.join(out_dir or scratch_path(spark, "demand-features"), "features")
     feat.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
 def minmax_table(spark: SparkSession, root: str) -> DataFrame:
-    feat = demand_feature_frame(cleaned_lines(spark, root), holiday_table(spark, root))
+    feat = demand_feature_frame(stored_lines(spark, root), holiday_table(spark, root))
     return demand.minmax_scale(feat, _SCALED)
 
 
@@ -342,7 +342,7 @@ FORECAST_FEATURES = ["cluster_0", "cluster_1", "cluster_2", "cluster_3", "dayofw
 def forecaster_table(spark: SparkSession, root: str) -> DataFrame:
     """Searched boosted forecast of total_qty on the test days, with the
     training-mean baseline beside it."""
-    feat = materialize(demand_feature_frame(cleaned_lines(spark, root), holiday_table(spark, root)))
+    feat = materialize(demand_feature_frame(stored_lines(spark, root), holiday_table(spark, root)))
     # Segment traffic is a same-day count: shift it one row so no feature sees the forecast day.
     shifted = demand.with_lags(feat, {f"cluster_{c}": 1 for c in range(DEFAULT_SEGMENTS)})
     cols = [f"lag_cluster_{c}_1" for c in range(DEFAULT_SEGMENTS)] + FORECAST_FEATURES[DEFAULT_SEGMENTS:]

@@ -7,7 +7,7 @@ import datetime as dt
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailspark.operators import cleaning
@@ -59,10 +59,9 @@ def daily_landing_load(raw: DataFrame, out: str, first_day: dt.date | None = Non
     Each landing day D is cleaned as the full cleaning job would, except that
     a code's description is the most frequent one among all rows landed on or
     before D.  Days after the last committed day (or from ``first_day``, for
-    a rerun) up to ``last_day`` are processed in one pass: the per-day
-    descriptions come from running counts per (code, description), matched
-    to each day as of that day, so catching up on many days costs one job,
-    not one per day.  Each day replaces only its own partition, and the last
+    a rerun) up to ``last_day`` are processed in one pass, with the
+    descriptions that the product dimension gives each day, so catching up on
+    many days costs one job, not one per day.  Each day replaces only its own partition, and the last
     committed day is recorded after the write so that a restart resumes
     after it.  Late rows are published on the day they land.
     """
@@ -75,20 +74,7 @@ def daily_landing_load(raw: DataFrame, out: str, first_day: dt.date | None = Non
     std = cleaning.standardize_lines(history)
     todo = std if start is None else std.filter(F.col("landed_date") >= F.lit(start))
 
-    daily = std.groupBy("StockCode", "Description", "landed_date").agg(F.count(F.lit(1)).alias("n"))
-    running = daily.withColumn("cum", F.sum("n").over(
-        Window.partitionBy("StockCode", "Description").orderBy("landed_date")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow))).drop("n")
-    targets = todo.select("StockCode", "landed_date").distinct()
-    descs = daily.select("StockCode", "Description").distinct()
-    probes = targets.join(descs, "StockCode").withColumns({"cum": F.lit(None).cast("long"), "_probe": F.lit(1)})
-    events = running.withColumn("_probe", F.lit(0)).unionByName(probes)
-    asof = Window.partitionBy("StockCode", "Description").orderBy("landed_date", "_probe") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    seen = events.withColumn("as_of", F.last("cum", ignorenulls=True).over(asof)) \
-        .filter((F.col("_probe") == 1) & F.col("as_of").isNotNull())
-    lookup = seen.groupBy("StockCode", "landed_date").agg(
-        F.min_by("Description", F.struct(F.negative(F.col("as_of")), F.col("Description"))).alias("_canon"))
+    lookup = cleaning.descriptions_by_day(std).withColumnRenamed("description", "_canon")
     cleaned = todo.join(lookup, ["StockCode", "landed_date"], "left") \
         .withColumn("Description", F.coalesce("_canon", "Description")) \
         .select(*CLEAN_COLUMNS).withColumn("run_date", F.col("landed_date"))
@@ -105,6 +91,13 @@ def daily_landing_load_job(spark: SparkSession, root: str) -> DataFrame:
     return daily_landing_load(read_invoice_lines(spark, root), scratch_path(spark, "daily-load"))
 
 
+def product_dimension_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write the product dimension with its history and return the written table."""
+    path = scratch_path(spark, "product-dimension")
+    cleaning.product_dimension(cleaning.standardize_lines(read_invoice_lines(spark, root))).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def unload_job(spark: SparkSession, root: str) -> DataFrame:
     """Dump the landed line table to headered CSV and read it back.  Fails if
     any line cannot be read again."""
@@ -153,4 +146,19 @@ SELECT s.InvoiceNo, s.StockCode, b.Description, s.Quantity, s.InvoiceDate, s.Uni
        s.total_spend, s.landed_date, s.landed_date AS run_date
 FROM std s JOIN best b ON s.StockCode = b.StockCode AND s.landed_date = b.landed_date"""
 
+# One row per code and unbroken run of landing days with one winning description.
+PRODUCT_DIMENSION_SQL = """
+WITH dc AS (
+  SELECT upper(StockCode) AS StockCode, coalesce(Description, 'No Description') AS description, landed_date AS day, count(*) AS n
+  FROM invoice_lines GROUP BY ALL),
+days AS (SELECT DISTINCT StockCode, day FROM dc),
+cum AS (SELECT d.StockCode, d.day, c.description, sum(c.n) AS n
+        FROM days d JOIN dc c ON c.StockCode = d.StockCode AND c.day <= d.day GROUP BY ALL),
+best AS (SELECT StockCode, day, description FROM cum
+         QUALIFY row_number() OVER (PARTITION BY StockCode, day ORDER BY n DESC, description) = 1),
+starts AS (SELECT * FROM best
+           QUALIFY lag(description) OVER (PARTITION BY StockCode ORDER BY day) IS DISTINCT FROM description)
+SELECT StockCode, CAST(row_number() OVER w AS INTEGER) AS version, description, day AS valid_from, lead(day) OVER w AS valid_to
+FROM starts WINDOW w AS (PARTITION BY StockCode ORDER BY day)"""
+
 UNLOAD_SOURCE_CSV_SQL = "SELECT * FROM invoice_lines"

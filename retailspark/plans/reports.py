@@ -5,9 +5,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retailspark.operators import approx, filters, reporting
-from retailspark.plans.cleaning import CLEANED_LINES_CTE, cleaned_lines
+from retailspark.operators import approx, filters, prices, reporting
+from retailspark.plans.cleaning import CLEANED_LINES_CTE, cleaned_lines, stored_lines
 from retailspark.schema import NON_MERCHANDISE_CODES, NON_PRODUCT_CODES
+from retailspark.session import scratch_path
 from retailspark.sources.tables import read_invoice_lines
 
 
@@ -133,7 +134,7 @@ def null_profile_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def describe_table(spark: SparkSession, root: str) -> DataFrame:
-    return reporting.describe(cleaned_lines(spark, root), ["Quantity", "UnitPrice", "total_spend"])
+    return reporting.describe(stored_lines(spark, root), ["Quantity", "UnitPrice", "total_spend"])
 
 
 def sales_by_hour_table(spark: SparkSession, root: str) -> DataFrame:
@@ -181,7 +182,7 @@ def late_rows_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def iqr_filtered_lines(spark: SparkSession, root: str) -> DataFrame:
-    return filters.iqr_filter(cleaned_lines(spark, root), "total_spend", 1.5)
+    return filters.iqr_filter(stored_lines(spark, root), "total_spend", 1.5)
 
 
 def zscore_filtered_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -206,3 +207,35 @@ def approx_spend_quantile_table(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_top_products_table(spark: SparkSession, root: str) -> DataFrame:
     return approx.top_codes_by_lines(cleaned_lines(spark, root), 10)
+
+
+def dashboard_table(spark: SparkSession, root: str) -> DataFrame:
+    """Write the table behind the sales dashboard and return the written table."""
+    path = scratch_path(spark, "dashboard")
+    reporting.dashboard_cube(cleaned_lines(spark, root)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def price_history_table(spark: SparkSession, root: str) -> DataFrame:
+    return prices.price_history(cleaned_lines(spark, root))
+
+
+DASHBOARD_CUBE_SQL = f"""WITH {CLEANED_LINES_CTE},
+cell AS (
+  SELECT CAST(date_trunc('month', InvoiceDate) AS DATE) AS month, Country, StockCode, round(sum(total_spend), 3) AS sales,
+         CAST(sum(Quantity) AS BIGINT) AS units, count(DISTINCT InvoiceNo) AS invoices,
+         count(DISTINCT CASE WHEN CustomerID <> 0 THEN CustomerID END) AS customers
+  FROM cleaned GROUP BY CUBE (1, 2, 3) HAVING count(*) > 0)
+SELECT c.*, CASE WHEN p.sales <> 0 THEN (c.sales - p.sales) / p.sales END AS growth
+FROM cell c LEFT JOIN cell p ON p.month = c.month - INTERVAL 1 MONTH AND p.Country IS NOT DISTINCT FROM c.Country
+  AND p.StockCode IS NOT DISTINCT FROM c.StockCode"""
+
+PRICE_HISTORY_SQL = f"""WITH {CLEANED_LINES_CTE},
+sold AS (SELECT * FROM cleaned WHERE Quantity > 0 AND UnitPrice > 0 AND StockCode NOT IN ({_sql_list(NON_MERCHANDISE_CODES)})),
+q AS (SELECT StockCode, quantile_cont(UnitPrice, 0.25) AS low, quantile_cont(UnitPrice, 0.75) AS high FROM sold GROUP BY 1),
+p AS (SELECT StockCode, UnitPrice, min(InvoiceDate) AS first_seen, max(InvoiceDate) AS last_seen, count(*) AS lines
+      FROM sold GROUP BY 1, 2),
+o AS (SELECT *, lag(UnitPrice) OVER (PARTITION BY StockCode ORDER BY first_seen, UnitPrice) AS previous_price FROM p)
+SELECT o.*, (UnitPrice - previous_price) / previous_price AS change,
+       high <> low AND NOT (UnitPrice > low - 1.5 * (high - low) AND UnitPrice < high + 1.5 * (high - low)) AS is_outlier
+FROM o JOIN q USING (StockCode)"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +12,10 @@ from pyspark.sql import functions as F
 from retailspark.operators import evaluation, explain, segmentation
 from retailspark.operators.cleaning import drop_anonymous
 from retailspark.operators.customers import customer_profile
-from retailspark.plans.cleaning import cleaned_lines
+from retailspark.plans.cleaning import cleaned_lines, stored_lines
 from retailspark.plans.customers import CUSTOMER_CTE, customer_profile_table
 from retailspark.schema import PROFILE_FEATURES
-from retailspark.session import materialize, scratch_path
+from retailspark.session import materialize, scratch_path, stored
 from retailspark.sources import models
 from retailspark.sources.sinks import publish
 from retailspark.sources.tables import read_lines
@@ -55,23 +56,22 @@ SEGMENT_COUNT = 4
 
 def scaled_profile(spark: SparkSession, root: str) -> DataFrame:
     """Robust-scaled ten-feature profile of every identified customer."""
-    return segmentation.robust_scale(customer_profile_table(spark, root))
+    return segmentation.robust_scale(stored(customer_profile_table(spark, root)))
 
 
 def inertia_table(spark: SparkSession, root: str) -> DataFrame:
-    return segmentation.inertia_curve(scaled_profile(spark, root), range(1, 11))
+    return segmentation.inertia_curve(materialize(scaled_profile(spark, root)), range(1, 11))
 
 
 def elbow_table(spark: SparkSession, root: str) -> DataFrame:
-    curve = segmentation.inertia_curve(scaled_profile(spark, root), range(1, 11))
+    curve = inertia_table(spark, root)
     return segmentation.elbow(curve.withColumn("curve_id", F.lit(0)))
 
 
 def assigned_segments(spark: SparkSession, root: str, k: int = SEGMENT_COUNT) -> DataFrame:
     """Each customer's nearest centre among ``k`` centres of a seeded fit."""
     scaled = materialize(scaled_profile(spark, root))
-    centres = [list(map(float, c)) for c in segmentation.fit_kmeans(scaled, k).clusterCenters()]
-    return segmentation.nearest_centre(scaled, centres).select("CustomerID", "cluster")
+    return segmentation.nearest_centre(scaled, segmentation.converged_centres(scaled, k)).select("CustomerID", "cluster")
 
 
 def auto_segments(spark: SparkSession, root: str) -> DataFrame:
@@ -80,6 +80,66 @@ def auto_segments(spark: SparkSession, root: str) -> DataFrame:
     return assigned.select("CustomerID", "cluster")
 
 
+SEGMENT_COUNTS = (4, 6, 8, 11)
+
+
+def segment_count_table(spark: SparkSession, root: str) -> DataFrame:
+    """Segments and fit of every customer for several numbers of segments."""
+    scaled, parts = materialize(scaled_profile(spark, root)), []
+    if scaled.isEmpty():
+        return spark.createDataFrame([], "k int, CustomerID long, cluster int, silhouette double, mean_silhouette double")
+    for k in SEGMENT_COUNTS:
+        rated = materialize(segmentation.rate_segments(scaled, segmentation.converged_centres(scaled, k)))
+        mean = rated.agg(F.avg("silhouette")).first()[0]
+        parts.append(rated.select(F.lit(k).alias("k"), "CustomerID", "cluster", "silhouette", F.lit(mean).alias("mean_silhouette")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def fit_and_save_segments(profile: DataFrame, model_root: str, run_date: dt.date) -> tuple[DataFrame, DataFrame]:
+    """Segment the customers of ``profile`` automatically and save the scaler and the
+    segment centres as numbered versions.
+
+    Returns ``CustomerID, cluster`` and the inertia curve.
+    """
+    spark = profile.sparkSession
+    scaler = segmentation.fit_scaler(profile)
+    scaled = materialize(segmentation.scale(profile, scaler))
+    assigned, _, centres, curve = segmentation.auto_segment(scaled)
+    models.save_parameters(spark.createDataFrame([(i, c, *s) for i, (c, s) in enumerate(scaler.items())],
+                                                 "position int, feature string, median double, range double"),
+                           model_root, "scaler", run_date)
+    models.save_parameters(spark.createDataFrame(list(enumerate(centres)), "cluster int, centre array<double>"),
+                           model_root, "segments", run_date)
+    return assigned.select("CustomerID", "cluster"), curve
+
+
+def place_in_saved_segments(profile: DataFrame, model_root: str) -> DataFrame:
+    """Segment of every customer of ``profile`` by the newest saved scaler and
+    centres; nothing is fitted.  Returns ``CustomerID, cluster``."""
+    spark = profile.sparkSession
+    scaler = models.load_parameters(spark, model_root, "scaler")
+    centres = models.load_parameters(spark, model_root, "segments")
+    if scaler is None or centres is None:
+        raise ValueError(f"no saved segments under {model_root}")
+    scaler = {r["feature"]: (r["median"], r["range"]) for r in scaler.orderBy("position").collect()}
+    centres = [list(r["centre"]) for r in centres.orderBy("cluster").collect()]
+    return segmentation.nearest_centre(segmentation.scale(profile, scaler), centres).select("CustomerID", "cluster")
+
+
+def saved_segment_table(spark: SparkSession, root: str, first_run: dt.date = dt.date(2022, 12, 31)) -> DataFrame:
+    """Segments of all customers by a model fitted and saved on an earlier run.
+
+    The first run sees what had landed by ``first_run``.  The second sees all lines
+    and places every customer, new ones included, in the saved segments.
+    ``old_cluster`` is the segment of the first run, null for new customers.
+    """
+    lines, store = drop_anonymous(stored_lines(spark, root)), scratch_path(spark, "saved-segments")
+    early = stored(customer_profile(lines.filter(F.col("landed_date") <= F.lit(first_run))))
+    old, _ = fit_and_save_segments(early, store, first_run)
+    new = place_in_saved_segments(customer_profile(lines), store)
+    return new.join(old.withColumnRenamed("cluster", "old_cluster"), "CustomerID", "left").select("CustomerID", "old_cluster", "cluster")
+
+
 def silhouette_table(spark: SparkSession, root: str) -> DataFrame:
     scaled = scaled_profile(spark, root)
     labelled = scaled.select("CustomerID", "features", *[
@@ -225,10 +285,10 @@ def run_segmentation(lines: DataFrame, out_root: str, run_date: dt.date, force_t
     """
     spark = lines.sparkSession
     profile = materialize(customer_profile(drop_anonymous(lines)))
-    scaled = materialize(segmentation.robust_scale(profile))
-    assigned, k, centres, curve = segmentation.auto_segment(scaled)
-    segmented = materialize(profile.join(assigned.select("CustomerID", "cluster"), "CustomerID"))
-    flagged, record = explain_segments(segmented, os.path.join(out_root, "models"), run_date, force_train)
+    store = os.path.join(out_root, "models")
+    assigned, curve = fit_and_save_segments(profile, store, run_date)
+    segmented = materialize(profile.join(assigned, "CustomerID"))
+    flagged, record = explain_segments(segmented, store, run_date, force_train)
     publish(segmented, out_root, "segments", run_date)
     publish(flagged, out_root, "drivers", run_date)
     publish(curve, out_root, "inertia", run_date)

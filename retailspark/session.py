@@ -75,3 +75,14 @@ def materialize(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df):
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    For large tables that several later steps read: each reads only the columns it
+    needs, and nothing before the write runs again.
+    """
+    path = scratch_path(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

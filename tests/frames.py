@@ -14,7 +14,7 @@ TABLES = ["invoice_lines", "stored_pages", "shop_responses", "category_trees", "
 
 
 def _norm_value(v, digits: int):
-    if v is None:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None

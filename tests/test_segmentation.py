@@ -97,3 +97,33 @@ def test_segment_summary_means(spark):
     got = {(r["cluster"], r["feature"]): (r["customers"], r["share"], r["mean"])
            for r in segmentation.segment_summary(df, ["recency"]).collect()}
     assert got == {(0, "recency"): (2, 2 / 3, 3.0), (1, "recency"): (1, 1 / 3, 10.0)}
+
+
+def test_inertia_has_a_row_for_every_k(spark):
+    few = spark.createDataFrame([(1, [0.0, 0.0]), (2, [2.0, 0.0])], "CustomerID long, features array<double>")
+    assert [tuple(r) for r in segmentation.inertia_curve(few).collect()] == [(1, 2.0)] + [(k, 0.0) for k in range(2, 11)]
+    assert [r.inertia for r in segmentation.inertia_curve(few.limit(0)).collect()] == [0.0] * 10
+    assert segmentation.auto_segment(few)[0].count() == 2 and segmentation.auto_segment(few.limit(0))[0].count() == 0
+
+
+def test_centres_are_the_means_of_their_customers(spark):
+    rng = np.random.default_rng(8)
+    pts = spark.createDataFrame([(i, [float(v) for v in rng.normal(size=3)]) for i in range(300)], "CustomerID long, features array<double>")
+    centres = segmentation.converged_centres(pts, 7)
+    x = np.array([r["features"] for r in pts.collect()])
+    own = ((x[:, None] - np.array(centres)[None]) ** 2).sum(-1).argmin(1)
+    assert np.allclose(centres, [x[own == c].mean(0) for c in range(7)])
+
+
+def test_fit_of_customers_matches_all_pairs(spark):
+    rng = np.random.default_rng(9)
+    x = np.concatenate((rng.normal(size=(60, 2)), rng.normal(size=(40, 2)) + 4, [[90.0, 90.0]]))
+    pts = spark.createDataFrame([(i, [float(v) for v in p]) for i, p in enumerate(x)], "CustomerID long, features array<double>")
+    rated = segmentation.rate_segments(pts, segmentation.converged_centres(pts, 4)).collect()
+    own = np.array([r["cluster"] for r in sorted(rated, key=lambda r: r["CustomerID"])])
+    away = ((x[:, None] - x[None]) ** 2).sum(-1)
+    for r in rated:
+        i = r["CustomerID"]
+        mates = (own == own[i]) & (np.arange(len(x)) != i)
+        a, b = away[i][mates].mean() if mates.any() else None, min(away[i][own == c].mean() for c in set(own) - {own[i]})
+        assert r["silhouette"] == pytest.approx((b - a) / max(a, b) if mates.any() else 0.0)
