@@ -10,8 +10,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 
 
-def map_rows(df: DataFrame, make: Callable[[], Callable[..., dict]], schema: str) -> DataFrame:
-    """Apply ``make()`` to every batch of ``df``.
+def map_rows(df: DataFrame, make: Callable[[], Callable[..., dict]], schema: str, rows: int | None = None) -> DataFrame:
+    """Apply ``make()`` to every batch of ``df``, or to slices of ``rows`` rows where
+    the results of a whole batch would take much memory.
 
     ``make`` runs once per task (the place to load a model) and returns a
     function that takes one Python list per input column and returns one list
@@ -23,9 +24,10 @@ def map_rows(df: DataFrame, make: Callable[[], Callable[..., dict]], schema: str
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = make()
         for batch in batches:
-            columns = step(*(c.to_pylist() for c in batch.columns))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(columns[f.name], type=f.type) for f in target], schema=target)
+            for start in range(0, batch.num_rows, rows or max(batch.num_rows, 1)):
+                columns = step(*(c.to_pylist() for c in batch.slice(start, rows).columns))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(columns[f.name], type=f.type) for f in target], schema=target)
 
     return df.mapInArrow(run, struct)
 

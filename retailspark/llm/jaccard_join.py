@@ -46,7 +46,9 @@ STAR_AGAIN = 5
 STAR_YIELD = 0.2
 #: Up to so many ids (a few tens of MB) are sent to every executor; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
-CACHE_WORDS = 500_000
+CACHE_WORDS = 200_000
+#: Texts turned into shingle sets, or pairs of sets compared, at a time.
+SLICE_ROWS = 500
 
 _rng = np.random.default_rng(20)
 _FLIP = _rng.integers(0, 2**63, KEYS * HASHES_PER_KEY, np.uint64)[:, None]
@@ -135,7 +137,7 @@ def document_sets(docs: DataFrame) -> DataFrame:
         return step
 
     return map_rows(docs.select(F.col("doc_id").cast("long"), "text"), make,
-                    "doc_id long, n_shingles long, digest binary, bitmap binary, keys array<long>")
+                    "doc_id long, n_shingles long, digest binary, bitmap binary, keys array<long>", SLICE_ROWS)
 
 
 def sets_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -154,7 +156,7 @@ def sets_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         return step
 
     return map_rows(docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id").select("node", "digest", "text"),
-                    make, "node long, shingles binary").dropDuplicates(["node"])
+                    make, "node long, shingles binary", SLICE_ROWS).dropDuplicates(["node"])
 
 
 def verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -170,7 +172,7 @@ def verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame) -> DataFrame
 
     both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b"))
-    return stored(map_rows(both.select("a", "b", "left", "right"), make, "a long, b long"))
+    return stored(map_rows(both.select("a", "b", "left", "right"), make, "a long, b long", SLICE_ROWS))
 
 
 def open_pairs(meetings: DataFrame) -> int:
