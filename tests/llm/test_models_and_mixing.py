@@ -127,6 +127,21 @@ def test_pages_keep_only_the_article(spark):
         {(1, "A & B One two three four", 24): 2, (2, "", 0): 1, (3, "", 0): 1})
 
 
+@pytest.mark.parametrize("page, text", [
+    ('<body><div class="layout no-sidebar"><nav>Menu</nav><article><p>Kept text</article></div>', "Kept text"),
+    ('<body><article class="post has-comments"><p>Kept text</p><div class="comments">me too</div></article>', "Kept text"),
+    ('<body><article><p>Kept</p><p class="share-price">text</p><form>Mail <input></form></article>', "Kept text"),
+    ('<form id="page"><header class="site-header">Shop</header><article><header><h1>Kept</h1></header>text</article></form>', "Kept text"),
+    ('<div class="sidebar"><article>Teaser</article></div><article>Kept text</article>', "Kept text"),
+    ('<div class="content sidebar"><article>Kept text</article></div>', "Kept text"),
+    ('<aside><article>Teaser</article></aside><main><p>Kept text</main>', "Kept text"),
+    ('<article>Kept text<section id="comments"><article class="comment">me too</article></section></article>', "Kept text"),
+])
+def test_class_names_do_not_cost_an_article(page, text):
+    # Invented markup in which names of side matter stand on or around the article.
+    assert page_text.read_page(page)[0] == text
+
+
 def test_runs_shared_by_pages_are_boilerplate():
     shared = "all pages of this little site start with the very same words"
     own = [f"page{i} has{i} words{i}" for i in range(3)]
