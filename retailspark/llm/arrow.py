@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 
+#: Rows whose texts are held as Python strings at a time when filtering.
+TEXT_ROWS = 500
+
 
 def map_rows(df: DataFrame, make: Callable[[], Callable[..., dict]], schema: str, rows: int | None = None) -> DataFrame:
     """Apply ``make()`` to every batch of ``df``, or to slices of ``rows`` rows where
@@ -39,6 +42,8 @@ def keep_rows(df: DataFrame, make: Callable[[], Callable[[list], list[bool]]], c
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         test = make()
         for batch in batches:
-            yield batch.filter(pa.array(test(batch.column(place).to_pylist()), pa.bool_()))
+            for start in range(0, batch.num_rows, TEXT_ROWS):
+                part = batch.slice(start, TEXT_ROWS)
+                yield part.filter(pa.array(test(part.column(place).to_pylist()), pa.bool_()))
 
     return df.mapInArrow(run, df.schema)

@@ -28,7 +28,7 @@ import ahocorasick
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailspark.llm.arrow import map_rows
+from retailspark.llm.arrow import TEXT_ROWS, map_rows
 from retailspark.sources.tables import read_table
 
 SPACE = "▁"
@@ -197,7 +197,7 @@ def encode_documents(docs: DataFrame, model_path: str | None = None) -> DataFram
         codec = PieceCodec(path)
         return lambda doc_id, text: {"doc_id": doc_id, "input_ids": [codec.encode(t) for t in text]}
 
-    return map_rows(docs.select("doc_id", "text"), make, "doc_id long, input_ids array<int>")
+    return map_rows(docs.select("doc_id", "text"), make, "doc_id long, input_ids array<int>", TEXT_ROWS)
 
 
 def decode_documents(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
