@@ -118,10 +118,16 @@ def _recency_from(seq: DataFrame, data_end) -> DataFrame:
     )
 
 
-def recency(lines: DataFrame) -> DataFrame:
+def recency(lines: DataFrame, since_last: bool = False) -> DataFrame:
     """Days between a customer's last two invoices; for a single invoice, days
-    from it to the latest invoice of any customer."""
+    from it to the latest invoice of any customer.
+
+    With ``since_last``, days from every customer's last invoice to the latest
+    invoice of any customer."""
     headers = invoice_headers(lines)
+    if since_last:
+        days = whole_days_between(_latest_header_time(headers), F.max("InvoiceDate"))
+        return headers.groupBy("CustomerID").agg(days.alias("recency"))
     return _recency_from(_sequenced_headers(headers), _latest_header_time(headers))
 
 

@@ -110,10 +110,19 @@ def traffic_columns(traffic: DataFrame, clusters: list[int]) -> DataFrame:
 
 
 def with_lags(series: DataFrame, lags: dict[str, int] | None = None,
-              keys: tuple[str, ...] = ()) -> DataFrame:
-    """``lag_<col>_<n>``: the value ``n`` rows earlier in the same series."""
+              keys: tuple[str, ...] = (), densify: bool = False) -> DataFrame:
+    """``lag_<col>_<n>``: the value ``n`` rows earlier in the same series.
+
+    With ``densify``, the value ``n`` calendar days earlier: 0 for a day without
+    sales, null before the first day of the series."""
     lags = DEFAULT_LAGS if lags is None else lags
     w = _series_window(keys)
+    if densify:
+        number = F.unix_date("day")
+        by_day = Window.partitionBy(*keys).orderBy(number)
+        first = F.min(number).over(Window.partitionBy(*keys))
+        return series.withColumns({f"lag_{c}_{n}": F.when(number - n >= first, F.coalesce(
+            F.max(c).over(by_day.rangeBetween(-n, -n)), F.lit(0))) for c, n in lags.items()})
     return series.withColumns({f"lag_{c}_{n}": F.lag(c, n).over(w) for c, n in lags.items()})
 
 

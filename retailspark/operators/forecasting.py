@@ -2,92 +2,76 @@
 a searched boosted regressor, and one model per series for many series.
 
 Every feature of a day is built from earlier rows only (lags, lagged moving
-averages) or from the calendar, so no backtest sees same-day values.  Single
-series use Spark ML regressors; many series (per country, per product) fit
-one small model per series inside ``applyInPandas``, where each group is one
-series whose length is bounded by the number of days.
+averages) or from the calendar, so no backtest sees same-day values.  A daily
+series is bounded by the number of days, so each fit is one group of
+``applyInPandas``: all features, settings and folds of a backtest run side by
+side in one Spark job.
 """
 
 from __future__ import annotations
 
 import random
-from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailspark.operators import demand
+from retailspark.operators.boosting import boosted_scores
 from retailspark.session import materialize
 
 CALENDAR = ["dayofweek", "month", "dayofmonth"]
 
-# Search space of the boosted regressor: setting -> candidate values.
-GBT_REGRESSOR_GRID = {
-    "maxIter": [10, 20, 30],
-    "maxDepth": [3, 4, 5],
-    "stepSize": [0.1, 0.2, 0.3],
-    "subsamplingRate": [0.8, 1.0],
-}
+#: Models compared by the backtests of features.
+MODELS = {"tree": {"trees": 1, "step": 1.0, "depth": 5}, "gbt": {"trees": 20, "step": 0.2, "depth": 4}}
 
-# Trees of the boosted model in the feature-selection backtests.
-BACKTEST_TREES = 10
+#: Search space of the boosted regressor: setting -> candidate values.
+REGRESSOR_GRID = {
+    "trees": [10, 20, 40, 80],
+    "depth": [2, 3, 4, 5],
+    "step": [0.05, 0.1, 0.2, 0.3],
+    "share": [0.6, 0.8, 1.0],
+    "min_rows": [1, 5, 10],
+}
 
 
-def _regressor(kind: str, params: dict | None = None, seed: int = 0):
-    if kind == "tree":
-        return DecisionTreeRegressor(featuresCol="_x", labelCol="_y", predictionCol="_p", seed=seed,
-                                     **(params or {}))
-    return GBTRegressor(featuresCol="_x", labelCol="_y", predictionCol="_p", seed=seed,
-                        **({"maxIter": BACKTEST_TREES, "maxDepth": 4} | (params or {})))
+def _model_rows(series: DataFrame, features: list[str], target: str, *keys) -> DataFrame:
+    """``keys, day, y, x`` for the rows without a missing feature or target."""
+    return series.dropna(subset=[*features, target]).select(
+        *keys, "day", F.col(target).cast("double").alias("y"), F.array(*[F.col(c).cast("double") for c in features]).alias("x"))
 
 
-def _fit_predict(train: DataFrame, test: DataFrame, features: list[str], target: str, kind: str,
-                 params: dict | None = None) -> DataFrame:
-    pipe = Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="_x"), _regressor(kind, params)])
-    model = pipe.fit(train.withColumn("_y", F.col(target).cast("double")))
-    return model.transform(test.withColumn("_y", F.col(target).cast("double")))
+def backtest(rows: DataFrame, models: dict[str, dict], splits: int = 5, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Errors of every model on every expanding fold of every series.
 
+    ``rows`` holds ``keys, day, y, x`` with one row per day of a series; a fold
+    trains on all days before its test block.  Returns ``keys, model, fold, r2, rmse,
+    mae``; ``r2`` is null where the test days are all alike.  Series with fewer than
+    ``splits + 1`` days have no folds.
+    """
+    names = F.explode(F.array(*[F.lit(name) for name in models])).alias("model")
+    folds = rows.join(demand.expanding_folds(rows, splits, keys), [*keys, "day"]).select("*", names)
+    key = [*keys, "model", "fold"]
 
-def _scores(pred: DataFrame) -> dict:
-    err = F.col("_y") - F.col("_p")
-    ybar = pred.agg(F.avg("_y")).first()[0]
-    r = pred.agg(
-        (F.lit(1.0) - F.try_divide(F.sum(err * err), F.sum(F.pow(F.col("_y") - F.lit(ybar), 2)))).alias("r2"),
-        F.sqrt(F.avg(err * err)).alias("rmse"), F.avg(F.abs(err)).alias("mae")).first()
-    return r.asDict()
+    def score(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("day")
+        train, test = pdf[pdf["role"] == "train"], pdf[pdf["role"] == "test"]
+        if train.empty or test.empty:
+            return pd.DataFrame(columns=[*key, "r2", "rmse", "mae"])
+        y = test["y"].to_numpy()
+        error = y - boosted_scores(np.stack(train["x"]), train["y"].to_numpy(), np.stack(test["x"]), **models[pdf["model"].iloc[0]])
+        spread = ((y - y.mean()) ** 2).sum()
+        return pdf[key].head(1).assign(r2=1 - (error ** 2).sum() / spread if spread else None,
+                                       rmse=np.sqrt((error ** 2).mean()), mae=np.abs(error).mean())
 
+    types = "".join(f"{f.name} {f.dataType.simpleString()}, " for f in folds.select(*key).schema)
+    return folds.groupBy(*key).applyInPandas(score, types + "r2 double, rmse double, mae double")
 
-def backtest(series: DataFrame, features: list[str], target: str = "total_qty", kind: str = "gbt",
-             splits: int = 5, params: dict | None = None) -> dict:
-    """Mean R squared, RMSE and MAE over expanding-window folds.
 
-    Rows with a null feature are dropped first; folds never train on rows
-    after their test block.
-    """
-    data = series.dropna(subset=features + [target])
-    folds = demand.expanding_folds(data, splits)
-    cols = ["day", target, *features]
-    labelled = data.select(*cols).join(folds, "day").persist()
-
-    def run(f):
-        fold = labelled.filter(F.col("fold") == f)
-        train, test = fold.filter(F.col("role") == "train"), fold.filter(F.col("role") == "test")
-        if train.isEmpty() or test.isEmpty():
-            return None
-        return _scores(_fit_predict(train, test, features, target, kind, params))
-
-    with ThreadPoolExecutor(max_workers=splits) as pool:
-        results = [r for r in pool.map(run, range(1, splits + 1)) if r is not None]
-    labelled.unpersist()
-    if not results:
-        return {"r2": None, "rmse": None, "mae": None}
-    return {k: float(np.mean([r[k] for r in results if r[k] is not None])) if any(
-        r[k] is not None for r in results) else None for k in ("r2", "rmse", "mae")}
+def _means(scores: DataFrame, *keys) -> DataFrame:
+    return scores.groupBy(*keys).agg(*[F.avg(c).alias(c) for c in ("r2", "rmse", "mae")])
 
 
 def lag_features(series: DataFrame, lag: int, cols=("total_qty", "total_sales", "total_unique_item")) -> tuple:
@@ -96,57 +80,49 @@ def lag_features(series: DataFrame, lag: int, cols=("total_qty", "total_sales",
     return lagged, [f"lag_{c}_{lag}" for c in cols] + CALENDAR
 
 
-def select_lag(series: DataFrame, lags=(3, 6, 9, 12), target: str = "total_qty", splits: int = 5,
-               parallelism: int = 2) -> DataFrame:
-    """Backtest a decision tree and a boosted model for each lag."""
-    jobs = [(lag, kind) for lag in lags for kind in ("tree", "gbt")]
+def select_lag(series: DataFrame, lags=(3, 6, 9, 12), target: str = "total_qty", splits: int = 5) -> DataFrame:
+    """Mean backtest errors of a decision tree and a boosted model for each lag:
+    ``model, lag, r2, rmse, mae``."""
+    rows = [_model_rows(*lag_features(series, lag), target, F.lit(lag).alias("lag")) for lag in lags]
+    return _means(backtest(reduce(DataFrame.unionByName, rows), MODELS, splits, ("lag",)), "model", "lag")
 
-    def run(job):
-        lag, kind = job
-        data, feats = lag_features(series, lag)
-        return (kind, lag, *backtest(data, feats, target, kind, splits).values())
 
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        rows = list(pool.map(run, jobs))
-    return series.sparkSession.createDataFrame(rows, "model string, lag int, r2 double, rmse double, mae double")
-
-
-def select_sma(series: DataFrame, windows=range(1, 16), target: str = "total_qty", splits: int = 5,
-               parallelism: int = 3) -> DataFrame:
-    """Backtest a boosted model on each lagged moving-average window."""
+def select_sma(series: DataFrame, windows=range(1, 16), target: str = "total_qty", splits: int = 5) -> DataFrame:
+    """Mean backtest errors of a boosted model on each lagged moving-average
+    window: ``window, r2, rmse, mae``."""
     base = demand.calendar_features(series)
-
-    def run(w):
-        data = demand.lagged_sma(base, target, w)
-        return (int(w), *backtest(data, [f"sma_{target}_{w}"] + CALENDAR, target, "gbt", splits).values())
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        rows = list(pool.map(run, list(windows)))
-    return series.sparkSession.createDataFrame(rows, "window int, r2 double, rmse double, mae double")
+    rows = [_model_rows(demand.lagged_sma(base, target, n), [f"sma_{target}_{n}", *CALENDAR], target, F.lit(n).alias("window"))
+            for n in windows]
+    return _means(backtest(reduce(DataFrame.unionByName, rows), {"gbt": MODELS["gbt"]}, splits, ("window",)), "window")
 
 
-def fit_forecaster(features: DataFrame, feature_cols: list[str], target: str = "total_qty", draws: int = 4,
-                   splits: int = 5, train: float = 0.8, seed: int = 0) -> tuple[DataFrame, dict]:
+def fit_forecaster(features: DataFrame, feature_cols: list[str], target: str = "total_qty", draws: int = 100,
+                   splits: int = 10, train: float = 0.8, seed: int = 0) -> tuple[DataFrame, dict]:
     """Random search of boosted-regressor settings on expanding folds of the
-    training days (lowest mean RMSE wins), then a fit on all training days
-    and a forecast of the test days next to the training-mean baseline.
+    training days (lowest mean squared error wins), then a fit on all training
+    days and a forecast of the test days next to the training-mean baseline.
 
-    Returns ``(predictions, best_params)``; predictions hold ``day,
-    <target>, prediction, baseline``.
+    Returns ``(predictions, best_settings)``; predictions hold ``day,
+    <target>, prediction, baseline``.  With too few days for the folds the first
+    settings drawn are used.
     """
     rng = random.Random(seed)
-    grid = GBT_REGRESSOR_GRID
-    settings = [{k: rng.choice(v) for k, v in sorted(grid.items())} for _ in range(draws)]
-    split = materialize(demand.chronological_split(features.dropna(subset=feature_cols + [target]), train))
-    train_rows = split.filter(F.col("split") == "train").drop("split")
-    test_rows = split.filter(F.col("split") == "test").drop("split")
-    scored = [(backtest(train_rows, feature_cols, target, "gbt", splits, s)["rmse"] or float("inf"), i)
-              for i, s in enumerate(settings)]
-    best = settings[min(scored)[1]]
-    pred = _fit_predict(train_rows, test_rows, feature_cols, target, "gbt", best)
-    mean = train_rows.agg(F.avg(F.col(target).cast("double"))).scalar()
-    out = pred.select("day", target, F.col("_p").alias("prediction"), mean.alias("baseline"))
-    return out, best
+    settings = {str(i): {k: rng.choice(v) for k, v in REGRESSOR_GRID.items()} for i in range(draws)}
+    split = materialize(demand.chronological_split(_model_rows(features, feature_cols, target), train))
+    scores = backtest(split.filter("split = 'train'").drop("split"), settings, splits)
+    winner = scores.groupBy("model").agg(F.avg(F.col("rmse") ** 2).alias("mse")).orderBy("mse", F.col("model").cast("int")).first()
+    best = settings[winner["model"] if winner else "0"]
+
+    def forecast(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("day")
+        past, ahead = pdf[pdf["split"] == "train"], pdf[pdf["split"] == "test"]
+        if past.empty or ahead.empty:
+            return ahead.assign(prediction=None, baseline=None)[["day", "y", "prediction", "baseline"]]
+        guess = boosted_scores(np.stack(past["x"]), past["y"].to_numpy(), np.stack(ahead["x"]), **best)
+        return ahead[["day", "y"]].assign(prediction=guess, baseline=past["y"].mean())
+
+    out = split.groupBy().applyInPandas(forecast, "day date, y double, prediction double, baseline double")
+    return out.withColumnRenamed("y", target), best
 
 
 def _series_forecast(pdf: pd.DataFrame, key: str, target: str, lags: tuple, train: float) -> pd.DataFrame:

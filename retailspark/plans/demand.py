@@ -326,12 +326,12 @@ def minmax_table(spark: SparkSession, root: str) -> DataFrame:
 
 def lag_selection_table(spark: SparkSession, root: str) -> DataFrame:
     """Backtest scores of lag features 3, 6, 9 and 12 for a tree and a boosted model."""
-    return forecasting.select_lag(materialize(net_demand_table(spark, root)), (3, 6, 9, 12), "total_qty", 3)
+    return forecasting.select_lag(materialize(net_demand_table(spark, root)), (3, 6, 9, 12))
 
 
 def sma_selection_table(spark: SparkSession, root: str) -> DataFrame:
     """Backtest scores of lagged moving averages of 1 to 15 days."""
-    return forecasting.select_sma(materialize(net_demand_table(spark, root)), range(1, 16), "total_qty", 3)
+    return forecasting.select_sma(materialize(net_demand_table(spark, root)), range(1, 16))
 
 
 FORECAST_FEATURES = ["cluster_0", "cluster_1", "cluster_2", "cluster_3", "dayofweek", "month", "dayofmonth",
@@ -346,7 +346,7 @@ def forecaster_table(spark: SparkSession, root: str) -> DataFrame:
     # Segment traffic is a same-day count: shift it one row so no feature sees the forecast day.
     shifted = demand.with_lags(feat, {f"cluster_{c}": 1 for c in range(DEFAULT_SEGMENTS)})
     cols = [f"lag_cluster_{c}_1" for c in range(DEFAULT_SEGMENTS)] + FORECAST_FEATURES[DEFAULT_SEGMENTS:]
-    preds, _ = forecasting.fit_forecaster(shifted, cols, "total_qty", draws=2, splits=3)
+    preds, _ = forecasting.fit_forecaster(shifted, cols)
     return preds
 
 

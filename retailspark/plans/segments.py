@@ -193,7 +193,7 @@ def test_report(spark: SparkSession, root: str) -> DataFrame:
 
 def search_table(spark: SparkSession, root: str) -> DataFrame:
     data = evaluation.holdout(segmented_profile(spark, root)).filter(F.col("split") == "train")
-    return explain.random_search(data, draws=2, folds=3)
+    return explain.random_search(data)
 
 
 def importance_table(spark: SparkSession, root: str) -> DataFrame:
@@ -215,9 +215,10 @@ def rule_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def explain_segments(profile: DataFrame, model_root: str, run_date: dt.date, force: bool = False,
-                     threshold: float = 0.75, search_draws: int = 0):
+                     threshold: float = 0.75, search_draws: int = 10):
     """Score the saved classifier on the current segments; retrain it when
-    forced, missing or below the F1 threshold; then rank per-segment drivers
+    forced, missing or below the F1 threshold, with the best of ``search_draws``
+    settings (0: the default settings); then rank per-segment drivers
     by permutation importance and flag anomalous segments.
 
     ``profile`` holds the ten features and ``cluster``.  Returns
