@@ -312,3 +312,24 @@ def correlation_matrix(profile: DataFrame, cols: list[str] | None = None) -> Dat
             corr = F.when(den > 0, F.try_divide(F.col(f"cv_{a}_{b}"), den))
             pairs.append(F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"), corr.alias("corr")))
     return wide.select(F.explode(F.array(*pairs)).alias("p")).select("p.x", "p.y", "p.corr")
+
+
+def cohort_retention(lines: DataFrame) -> DataFrame:
+    """Customers grouped by the month of their first purchase, followed month by month.
+
+    One row per cohort and month from its first (``month_number`` 0) to the latest in
+    ``lines``: how many of the cohort bought, their share, and what they spent.
+    """
+    month = F.trunc(F.col("InvoiceDate").cast("date"), "month")
+    active = lines.filter(F.col("Quantity") > 0).groupBy("CustomerID", month.alias("month")).agg(F.sum("total_spend").alias("sales"))
+    number = F.months_between("month", "cohort").cast("int")
+    seen = (active.withColumn("cohort", F.min("month").over(Window.partitionBy("CustomerID")))
+            .groupBy("cohort", number.alias("month_number")).agg(F.count("*").alias("customers"), F.sum("sales").alias("sales")))
+    # A cohort's months since its start are few, whatever the number of customers.
+    sizes = seen.filter("month_number = 0").select("cohort", F.col("customers").alias("cohort_size"))
+    latest = seen.agg(F.max(F.add_months("cohort", F.col("month_number")))).scalar()
+    grid = sizes.select("*", F.explode(F.sequence(F.lit(0), F.months_between(latest, "cohort").cast("int"))).alias("month_number"))
+    customers = F.coalesce("customers", F.lit(0))
+    return grid.join(seen, ["cohort", "month_number"], "left").select(
+        "cohort", "month_number", "cohort_size", customers.alias("customers"), (customers / F.col("cohort_size")).alias("retention"),
+        F.round(F.coalesce("sales", F.lit(0.0)), 3).alias("sales"))

@@ -201,6 +201,27 @@ def dominant_cycles(spec: DataFrame, n: int = 10, keys: tuple[str, ...] = ()) ->
                          F.try_divide(F.lit(1.0), F.col("frequency")).alias("period"))
 
 
+def decompose(series: DataFrame, col: str = "total_sales", keys: tuple[str, ...] = ()) -> DataFrame:
+    """Each series split into trend, weekly season and remainder.
+
+    Days without a row count as 0.  The trend is the mean of the seven days around a
+    day, null at both ends; the season is the weekday's mean distance from the trend,
+    shifted so that a week adds up to 0.  Series of less than two weeks are left out.
+    """
+    whole, by_day = Window.partitionBy(*keys), Window.partitionBy(*keys).orderBy("day")
+    gap = F.sequence("day", F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), F.col("day")))
+    days = series.select(*keys, F.col(col).alias("_value"), gap.alias("_days")).select(*keys, "_value", F.posexplode("_days").alias("_gap", "day"))
+    days = days.withColumn("sales", F.when(F.col("_gap") == 0, F.col("_value")).otherwise(0.0))
+    week = by_day.rowsBetween(-3, 3)
+    trend = days.withColumns({
+        "trend": F.when(F.count("sales").over(week) == 7, F.avg("sales").over(week)), "_n": F.count("day").over(whole)})
+    weekday = Window.partitionBy(*keys, F.weekday("day"))
+    season = trend.filter("_n >= 14").withColumns({"_mean": F.avg(F.col("sales") - F.col("trend")).over(weekday), "_same": F.count("day").over(weekday)})
+    season = season.withColumn("seasonal", F.col("_mean") - F.sum(F.col("_mean") / F.col("_same")).over(whole) / 7)
+    rest = F.col("sales") - F.col("trend") - F.col("seasonal")
+    return season.select(*keys, "day", *[F.round(c, 3).alias(c) for c in ("sales", "trend", "seasonal")], F.round(rest, 3).alias("residual"))
+
+
 def chronological_split(series: DataFrame, train: float = 0.8, keys: tuple[str, ...] = ()) -> DataFrame:
     """The first ``floor(train * n)`` rows of each series are 'train', the rest 'test'."""
     w = _series_window(keys)

@@ -42,3 +42,17 @@ def match_refunds(lines: DataFrame) -> DataFrame:
         "InvoiceNo", "StockCode", "Quantity", "InvoiceDate", "CustomerID", "total_spend",
         purchase["InvoiceNo"].alias("purchase_invoice"), purchase["InvoiceDate"].alias("purchase_date"),
         whole_days_between("InvoiceDate", purchase["InvoiceDate"]).alias("days"))
+
+
+def refund_rates(lines: DataFrame) -> DataFrame:
+    """What each identified customer bought and had refunded, and the share.
+
+    ``refunded`` is positive for money returned.  ``refund_rate`` is null where nothing
+    was bought, and above 1 where the purchase is older than the data.
+    """
+    def total(condition, sign):
+        return F.round(F.lit(0.0) + sign * F.sum(F.when(condition, F.col("total_spend")).otherwise(0.0)), 3)
+
+    sums = drop_anonymous(lines).groupBy("CustomerID").agg(
+        total(F.col("Quantity") > 0, 1).alias("bought"), total(adjustment_flags()["is_refund"], -1).alias("refunded"))
+    return sums.withColumn("refund_rate", F.when(F.col("bought") > 0, F.col("refunded") / F.col("bought")))

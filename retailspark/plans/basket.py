@@ -117,3 +117,23 @@ SELECT p.Country, antecedent, consequent, both_n / total AS support, both_n / a.
 FROM p JOIN n ON n.Country = p.Country JOIN i a ON a.Country = p.Country AND a.Description = antecedent
 JOIN i c ON c.Country = p.Country AND c.Description = consequent
 WHERE both_n * 50 >= total AND both_n * total >= a.n * c.n"""
+
+
+def monthly_pair_rule_table(spark: SparkSession, root: str, min_support: float = 0.03) -> DataFrame:
+    """Rules between two products within each month, to see seasonal pairs."""
+    merch = filters.merchandise_only(cleaned_lines(spark, root))
+    months = merch.groupBy("InvoiceNo").agg(F.trunc(F.min("InvoiceDate").cast("date"), "month").alias("month"))
+    return basket.pair_rules(basket.baskets(merch).join(months, "InvoiceNo"), "month", min_support)
+
+
+MONTHLY_PAIR_RULES_SQL = f"""WITH baskets AS ({BASKETS_SQL}), {CLEANED_LINES_CTE},
+started AS (SELECT InvoiceNo, CAST(date_trunc('month', min(InvoiceDate)) AS DATE) AS month FROM cleaned
+            WHERE CustomerID <> 0 AND StockCode NOT IN ({_sql_list(NON_MERCHANDISE_CODES)}) AND total_spend >= 0 GROUP BY 1),
+b AS (SELECT InvoiceNo, month, unnest(items) AS item FROM baskets JOIN started USING (InvoiceNo)),
+n AS (SELECT month, count(DISTINCT InvoiceNo) AS total FROM b GROUP BY 1),
+i AS (SELECT month, item, count(*) AS n FROM b GROUP BY 1, 2),
+p AS (SELECT x.month, x.item AS antecedent, y.item AS consequent, count(*) AS both_n
+      FROM b x JOIN b y ON x.InvoiceNo = y.InvoiceNo AND x.item <> y.item GROUP BY 1, 2, 3)
+SELECT p.month, antecedent, consequent, both_n / total AS support, both_n / a.n AS confidence, both_n * total / (a.n * c.n) AS lift
+FROM p JOIN n ON n.month = p.month JOIN i a ON a.month = p.month AND a.item = antecedent JOIN i c ON c.month = p.month AND c.item = consequent
+WHERE both_n * 100 >= 3 * total AND both_n * total >= a.n * c.n"""

@@ -217,3 +217,31 @@ SELECT r.InvoiceNo, r.StockCode, r.Quantity, r.InvoiceDate, r.CustomerID, r.tota
        CAST(floor(epoch(r.InvoiceDate - b.InvoiceDate) / 86400) AS BIGINT) AS days
 FROM refund r ASOF LEFT JOIN bought b
   ON r.CustomerID = b.CustomerID AND r.StockCode = b.StockCode AND r.InvoiceDate > b.InvoiceDate"""
+
+
+def refund_rate_table(spark: SparkSession, root: str) -> DataFrame:
+    """Share of its spending that each customer had refunded."""
+    return refunds.refund_rates(cleaned_lines(spark, root))
+
+
+def cohort_table(spark: SparkSession, root: str) -> DataFrame:
+    """Customers by the month of their first purchase and how many come back."""
+    return customers.cohort_retention(identified_lines(spark, root))
+
+
+REFUND_RATES_SQL = f"""WITH {CLEANED_LINES_CTE},
+sums AS (SELECT CustomerID, round(sum(CASE WHEN Quantity > 0 THEN total_spend ELSE 0 END), 3) AS bought,
+                round(-sum(CASE WHEN Quantity < 0 AND UnitPrice > 0 AND Description <> 'Discount' THEN total_spend ELSE 0 END), 3) AS refunded
+         FROM cleaned WHERE CustomerID <> 0 GROUP BY 1)
+SELECT *, CASE WHEN bought > 0 THEN refunded / bought END AS refund_rate FROM sums"""
+
+COHORT_RETENTION_SQL = f"""WITH {CLEANED_LINES_CTE},
+b AS (SELECT CustomerID, CAST(date_trunc('month', InvoiceDate) AS DATE) AS m, total_spend FROM cleaned WHERE CustomerID <> 0 AND Quantity > 0),
+f AS (SELECT CustomerID, min(m) AS cohort FROM b GROUP BY 1),
+size AS (SELECT cohort, count(*) AS n FROM f GROUP BY 1),
+g AS (SELECT cohort, n, unnest(range(date_diff('month', cohort, (SELECT max(m) FROM b)) + 1)) AS i FROM size),
+a AS (SELECT cohort, date_diff('month', cohort, m) AS i, count(DISTINCT CustomerID) AS c, sum(total_spend) AS s
+      FROM b JOIN f USING (CustomerID) GROUP BY 1, 2)
+SELECT cohort, CAST(i AS INTEGER) AS month_number, n AS cohort_size, coalesce(c, 0) AS customers, coalesce(c, 0) / n AS retention,
+       round(coalesce(s, 0), 3) AS sales
+FROM g LEFT JOIN a USING (cohort, i)"""

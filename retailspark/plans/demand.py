@@ -353,3 +353,24 @@ def forecaster_table(spark: SparkSession, root: str) -> DataFrame:
 def country_forecast_table(spark: SparkSession, root: str) -> DataFrame:
     """One forecaster per country series with its baseline and error metrics."""
     return forecasting.forecast_by_series(country_series(spark, root), "Country", "total_qty")
+
+
+def decomposition_table(spark: SparkSession, root: str) -> DataFrame:
+    """Trend, weekly season and remainder of daily sales, per country and, with a
+    null country, of all together."""
+    lines = stored_lines(spark, root)
+    every = net_demand_series(lines).select(F.lit(None).cast("string").alias("Country"), "day", "total_sales")
+    return demand.decompose(net_demand_series(lines, ("Country",)).select("Country", "day", "total_sales").unionByName(every), keys=("Country",))
+
+
+DECOMPOSE_SALES_SQL = f"""WITH {COUNTRY_NET_CTE},
+s AS (SELECT Country, day, total_sales FROM cnet UNION ALL SELECT NULL, day, sum(total_sales) FROM cnet GROUP BY day),
+span AS (SELECT Country, min(day) AS lo, max(day) AS hi FROM s GROUP BY 1 HAVING max(day) - min(day) >= 13),
+d AS (SELECT Country, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS day FROM span),
+x AS (SELECT d.Country, d.day, coalesce(total_sales, 0) AS v FROM d LEFT JOIN s ON d.day = s.day AND d.Country IS NOT DISTINCT FROM s.Country),
+t AS (SELECT *, CASE WHEN count(*) OVER w = 7 THEN avg(v) OVER w END AS trend FROM x
+      WINDOW w AS (PARTITION BY Country ORDER BY day ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING)),
+wk AS (SELECT Country, isodow(day) AS wd, avg(v - trend) AS m FROM t GROUP BY 1, 2),
+season AS (SELECT Country, wd, m - avg(m) OVER (PARTITION BY Country) AS seasonal FROM wk)
+SELECT t.Country, day, round(v, 3) AS sales, round(trend, 3) AS trend, round(seasonal, 3) AS seasonal, round(v - trend - seasonal, 3) AS residual
+FROM t JOIN season ON t.Country IS NOT DISTINCT FROM season.Country AND wd = isodow(day)"""
