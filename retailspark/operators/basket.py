@@ -1,23 +1,17 @@
 """Market-basket analysis: baskets, frequent itemsets and association rules.
 
 Baskets stay sparse (one sorted array of descriptions per invoice); frequent
-itemsets come from Spark's parallel FP-growth, and rules are generated as a
-DataFrame: every split of an itemset is enumerated with a bit mask and joined
-to the itemset supports.
+itemsets are counted in ``itemsets``, and rules are generated as a DataFrame:
+every split of an itemset is enumerated with a bit mask and joined to the itemset
+supports.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailspark.session import checkpoint_root
-
-# Item occurrences per FP-growth item group: bounds the conditional baskets a
-# single task mines.
-ITEM_OCCURRENCES_PER_GROUP = 2_000_000
+from retailspark.operators.itemsets import frequent_sets
 
 # Separator used to turn a sorted itemset into a join key; it cannot occur in
 # descriptions typed at a till.
@@ -34,35 +28,11 @@ def baskets(lines: DataFrame, min_items: int = 2, keys: tuple[str, ...] = ()) ->
         .filter(F.size("items") >= min_items)
 
 
-def frequent_itemsets(basket_df: DataFrame, min_support: float = 0.005,
-                      num_partitions: int | None = None) -> DataFrame:
+def frequent_itemsets(basket_df: DataFrame, min_support: float = 0.005) -> DataFrame:
     """Itemsets contained in at least ``min_support`` of the baskets, with
-    their support and size; itemsets sorted ascending.
-
-    Mining is Spark ML's parallel FP-growth, which groups conditional
-    transactions by item and never enumerates item pairs per basket.  The
-    baskets are persisted for the fit, and the mined itemsets are
-    checkpointed to the shared checkpoint folder, so later joins neither
-    recompute the baskets nor repeat the mining after an executor loss.
-    """
-    checkpoint_root(basket_df.sparkSession)
-    data = basket_df.select("items").persist(StorageLevel.MEMORY_AND_DISK)
-    stats = data.agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("items")).alias("occurrences")).first()
-    total = stats["n"]
-    if not num_partitions:
-        # Each basket is copied once into every item group it touches, so
-        # fewer groups mean less copying; size them by item occurrences so
-        # that each group's conditional baskets still fit one task.
-        num_partitions = max(2, -(-(stats["occurrences"] or 0) // ITEM_OCCURRENCES_PER_GROUP))
-    fp = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0, numPartitions=num_partitions)
-    model = fp.fit(data)
-    sets = model.freqItemsets.select(
-        F.array_sort("items").alias("itemset"),
-        (F.col("freq") / F.lit(float(total) if total else 1.0)).alias("support"),
-        F.size("items").cast("int").alias("size"),
-    ).checkpoint(eager=True)
-    data.unpersist()
-    return sets
+    their support and size; itemsets sorted ascending."""
+    sets, total = frequent_sets(basket_df, min_support)
+    return sets.select("itemset", (F.col("n") / F.lit(float(total or 1))).alias("support"), F.size("itemset").alias("size"))
 
 
 def association_rules(itemsets: DataFrame, min_lift: float = 1.0,

@@ -2,7 +2,7 @@ import itertools
 
 import pytest
 
-from retailspark.operators import basket
+from retailspark.operators import basket, itemsets
 
 
 def _baskets(spark, item_lists):
@@ -89,3 +89,12 @@ def test_a_lift_of_exactly_one_stays(spark):
     sets = [(["a"], 52 / 4966, 1), (["b"], 3056 / 4966, 1), (["a", "b"], 32 / 4966, 2)]
     rules = basket.association_rules(spark.createDataFrame(sets, "itemset array<string>, support double, size int"))
     assert rules.count() == 2
+
+
+def test_sets_are_counted_over_many_blocks(spark):
+    # Invented baskets in nine partitions, so that no block alone decides which sets are frequent.
+    lists = [[c for i, c in enumerate("abcdefg") if (n * 37 + i * i) % (i + 2) < 2] for n in range(300)]
+    sets, total = itemsets.frequent_sets(_baskets(spark, lists).repartition(9), 0.2, max_size=3)
+    want = {z: sum(set(z) <= set(b) for b in lists) for size in (1, 2, 3) for z in itertools.combinations("abcdefg", size)}
+    assert total == 300
+    assert {tuple(r["itemset"]): r["n"] for r in sets.collect()} == {z: n for z, n in want.items() if n >= 60}
