@@ -8,7 +8,7 @@ supports.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailspark.operators.itemsets import frequent_sets
@@ -118,11 +118,31 @@ def pair_rules(basket_df: DataFrame, key: str, min_support: float) -> DataFrame:
              .select(key, "antecedent", F.explode("items").alias("consequent"))
              .filter(F.col("antecedent") != F.col("consequent"))
              .groupBy(key, "antecedent", "consequent").agg(F.count("*").alias("both")))
-    left = items.select(key, F.col("item").alias("antecedent"), F.col("n").alias("n_a"), "total")
-    right = items.select(key, F.col("item").alias("consequent"), F.col("n").alias("n_c"))
-    return (pairs.join(left, [key, "antecedent"]).join(right, [key, "consequent"])
+    return _lifted(pairs, items, [key], support)
+
+
+def product_rules(basket_df: DataFrame, min_support: float) -> DataFrame:
+    """Rules between two single products over all baskets, as in ``pair_rules``.
+
+    Pairs are counted without ever being formed for a basket, so long baskets cost
+    no more than short ones.
+    """
+    sets, total = frequent_sets(basket_df, min_support, max_size=2)
+    first, second = F.col("itemset")[0], F.col("itemset")[1]
+    items = sets.filter(F.size("itemset") == 1).select(first.alias("item"), "n", F.lit(total).alias("total"))
+    both = sets.filter(F.size("itemset") == 2)
+    pairs = (both.select(first.alias("antecedent"), second.alias("consequent"), F.col("n").alias("both"))
+             .union(both.select(second, first, "n")))
+    return _lifted(pairs, items, [], F.lit(str(min_support)).cast("decimal(12,9)"))
+
+
+def _lifted(pairs: DataFrame, items: DataFrame, keys: list[str], support: Column) -> DataFrame:
+    """Rules with enough support and a lift of at least one, from basket counts."""
+    left = items.select(*keys, F.col("item").alias("antecedent"), F.col("n").alias("n_a"), "total")
+    right = items.select(*keys, F.col("item").alias("consequent"), F.col("n").alias("n_c"))
+    return (pairs.join(left, [*keys, "antecedent"]).join(right, [*keys, "consequent"])
             .filter((F.col("both") >= support * F.col("total")) & (F.col("both") * F.col("total") >= F.col("n_a") * F.col("n_c")))
-            .select(key, "antecedent", "consequent", (F.col("both") / F.col("total")).alias("support"),
+            .select(*keys, "antecedent", "consequent", (F.col("both") / F.col("total")).alias("support"),
                     (F.col("both") / F.col("n_a")).alias("confidence"),
                     (F.col("both") * F.col("total") / (F.col("n_a") * F.col("n_c"))).alias("lift")))
 
@@ -136,9 +156,13 @@ def recommend(lines: DataFrame, rules: DataFrame, n: int = 5) -> DataFrame:
     highest confidence among those rules.  Ties go to the smaller description.
     """
     owned = lines.filter("Quantity > 0").select("CustomerID", "Description").distinct()
-    followed = (owned.join(rules, owned["Description"] == rules["antecedent"])
-                .groupBy("CustomerID", F.col("consequent").alias("Description")).agg(F.max("confidence").alias("score")))
+    # A rule from each product to itself tells which candidates the customer has.
+    itself = rules.select("consequent", "consequent", F.lit(None).cast("double"), F.lit(True)).distinct()
+    steps = rules.select("antecedent", "consequent", "confidence", F.lit(False).alias("has")).union(itself)
+    # All candidates of a customer arise in one task and need no further shuffle.
+    followed = (owned.repartition("CustomerID").join(F.broadcast(steps), F.col("Description") == F.col("antecedent"))
+                .groupBy("CustomerID", F.col("consequent").alias("Description"))
+                .agg(F.max("confidence").alias("score"), F.max("has").alias("has")))
     best = Window.partitionBy("CustomerID").orderBy(F.desc("score"), "Description")
-    return (followed.join(owned, ["CustomerID", "Description"], "left_anti")
-            .withColumn("rank", F.row_number().over(best).cast("int")).filter(F.col("rank") <= n)
+    return (followed.filter(~F.col("has")).withColumn("rank", F.row_number().over(best).cast("int")).filter(F.col("rank") <= n)
             .select("CustomerID", "rank", "Description", "score"))

@@ -82,8 +82,7 @@ def recommendation_table(spark: SparkSession, root: str, min_support: float = 0.
     """Products that customers have not bought yet but that often share a basket
     with products they have."""
     merch = stored(filters.merchandise_only(cleaned_lines(spark, root)))
-    rules = basket.pair_rules(basket.baskets(merch).withColumn("shop", F.lit(0)), "shop", min_support)
-    return basket.recommend(merch, rules, n)
+    return basket.recommend(merch, basket.product_rules(basket.baskets(merch), min_support), n)
 
 
 RECOMMEND_PRODUCTS_SQL = f"""WITH b AS ({BASKETS_SQL}), {CLEANED_LINES_CTE},

@@ -1,6 +1,7 @@
 import itertools
 
 import pytest
+from pyspark.sql import functions as F
 
 from retailspark.operators import basket, itemsets
 
@@ -98,3 +99,11 @@ def test_sets_are_counted_over_many_blocks(spark):
     want = {z: sum(set(z) <= set(b) for b in lists) for size in (1, 2, 3) for z in itertools.combinations("abcdefg", size)}
     assert total == 300
     assert {tuple(r["itemset"]): r["n"] for r in sets.collect()} == {z: n for z, n in want.items() if n >= 60}
+
+
+def test_product_rules_equal_rules_from_formed_pairs(spark):
+    # Invented baskets of very different lengths.
+    lists = [[c for i, c in enumerate("abcdefgh") if (n * 31 + i * i) % (i + 2) < 2] for n in range(200)]
+    one = _baskets(spark, lists).filter("size(items) > 1").withColumn("shop", F.lit(0))
+    want = basket.pair_rules(one, "shop", 0.1).drop("shop").collect()
+    assert want and sorted(basket.product_rules(one, 0.1).collect()) == sorted(want)
