@@ -67,3 +67,14 @@ def test_csv_round_trip_with_quotes_and_rejects(spark, scratch):
     got, rejected = landing.read_invoice_csv(spark, path)
     assert sorted(got.collect(), key=str) == sorted(df.collect(), key=str)
     assert [r["raw"] for r in rejected.collect()] == ["3,10A,x,notanumber,2022-01-03 10:00:00,1.0,,UK,2022-01-03"]
+
+
+def test_csv_files_stay_small_however_large_the_table(spark, small, scratch, monkeypatch):
+    monkeypatch.setattr(landing, "ROWS_PER_FILE", 1000)
+    lines = read_invoice_lines(spark, small).coalesce(1)
+    for i, write in enumerate((landing.write_invoice_csv, landing.unload_table)):
+        path = write(lines, os.path.join(scratch, str(i)))
+        files = [f for f in os.listdir(path) if f.endswith(".csv")]
+        assert len(files) == -(-lines.count() // 1000)
+        rows, rejected = landing.read_invoice_csv(spark, path, encoding=("windows-1252", "UTF-8")[i])
+        assert rejected.isEmpty() and rows.count() == lines.count()
