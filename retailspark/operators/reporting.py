@@ -145,25 +145,55 @@ def monthly_growth(lines: DataFrame) -> DataFrame:
     return sums.select("Country", "month", "sales", growth.alias("growth"))
 
 
+def _over_places(rows: DataFrame, by_code: bool) -> DataFrame:
+    """Every row for its month and country, for one of them and for neither; null
+    means all.  ``level`` tells the subtotals apart."""
+    places = [F.struct(F.lit(4 * by_code + i).alias("level"),
+                       (F.col("month") if i & 1 else F.lit(None).cast("date")).alias("month"),
+                       (F.col("Country") if i & 2 else F.lit(None).cast("string")).alias("Country")) for i in range(4)]
+    code = F.col("StockCode") if by_code else F.lit(None).cast("string").alias("StockCode")
+    rest = [c for c in rows.columns if c not in ("month", "Country", "StockCode")]
+    return rows.select(F.explode(F.array(*places)).alias("_p"), code, *rest).select("_p.*", "StockCode", *rest)
+
+
+def _distinct_per_place(lines: DataFrame, who: str) -> DataFrame:
+    """Distinct values of ``who`` in every subtotal.
+
+    Rows that can repeat a value meet in one task before they are spread over the
+    subtotals, so that only counts are shuffled after that.
+    """
+    known = lines.filter(F.col(who).isNotNull())
+    by_code = known.select("month", "Country", "StockCode", who).repartition("StockCode", who)
+    # Without the code a large customer's lines are few distinct rows.
+    overall = known.select("month", "Country", who).distinct().repartition(who)
+    return (_over_places(by_code, True).distinct().unionByName(_over_places(overall, False).distinct())
+            .groupBy("level", "month", "Country", "StockCode").agg(F.count("*").alias("n")))
+
+
 def dashboard_cube(lines: DataFrame) -> DataFrame:
     """Sales by month, country and product with every subtotal; null means all.
 
-    Lines are added up per invoice, customer and product first, and the eight
-    levels come from one pass over those.  ``customers`` leaves out the anonymous
+    ``lines`` are read several times.  ``customers`` leaves out the anonymous
     buyer.  ``growth`` compares ``sales`` with the calendar month before, and is
     null without one, when that was 0, and for rows over all months.
     """
     dims = ["month", "Country", "StockCode"]
-    small = (lines.withColumn("month", F.trunc(F.col("InvoiceDate").cast("date"), "month"))
-             .groupBy(*dims, "InvoiceNo", "CustomerID").agg(F.sum("total_spend").alias("spend"), F.sum("Quantity").alias("units")))
-    customer = F.when(F.col("CustomerID") != ANONYMOUS_CUSTOMER, F.col("CustomerID"))
-    cells = small.cube(*dims).agg(
+    lines = lines.withColumns({"month": F.trunc(F.col("InvoiceDate").cast("date"), "month"),
+                               "CustomerID": F.when(F.col("CustomerID") != ANONYMOUS_CUSTOMER, F.col("CustomerID"))})
+    cells = lines.groupBy(*dims).agg(F.sum("total_spend").alias("spend"), F.sum("Quantity").alias("units"))
+    parts = [_over_places(cells, True), _over_places(cells, False),
+             _distinct_per_place(lines, "InvoiceNo").withColumnRenamed("n", "invoices"),
+             _distinct_per_place(lines, "CustomerID").withColumnRenamed("n", "customers")]
+    every = parts[0]
+    for part in parts[1:]:
+        every = every.unionByName(part, allowMissingColumns=True)
+    totals = every.groupBy("level", *dims).agg(
         F.round(F.sum("spend"), 3).alias("sales"), F.sum("units").alias("units"),
-        F.count_distinct("InvoiceNo").alias("invoices"), F.count_distinct(customer).alias("customers"))
+        F.sum("invoices").alias("invoices"), F.coalesce(F.sum("customers"), F.lit(0)).cast("long").alias("customers"))
     series = Window.partitionBy("Country", "StockCode").orderBy("month")
     before = F.lag("sales").over(series)
     growth = F.when(F.lag("month").over(series) == F.add_months("month", -1), F.try_divide(F.col("sales") - before, before))
-    return cells.filter("invoices > 0").select(*dims, "sales", "units", "invoices", "customers", growth.alias("growth"))
+    return totals.filter("invoices > 0").select(*dims, "sales", "units", "invoices", "customers", growth.alias("growth"))
 
 
 # Rule names of the line audit, in reporting order.

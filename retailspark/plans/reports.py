@@ -212,7 +212,7 @@ def approx_top_products_table(spark: SparkSession, root: str) -> DataFrame:
 def dashboard_table(spark: SparkSession, root: str) -> DataFrame:
     """Write the table behind the sales dashboard and return the written table."""
     path = scratch_path(spark, "dashboard")
-    reporting.dashboard_cube(cleaned_lines(spark, root)).write.parquet(path)
+    reporting.dashboard_cube(stored_lines(spark, root)).write.parquet(path)
     return spark.read.parquet(path)
 
 
