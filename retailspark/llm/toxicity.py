@@ -4,10 +4,12 @@ Every word has three hashed features: the word, its first four and its last
 four letters, so unseen forms of an insult are close to the known ones.  The sum
 of their embeddings runs through filters over one, two and three words, the
 strongest answer of each filter over the whole text is kept (max pooling), and a
-logistic layer turns these into a probability.  The network is trained in NumPy.
+logistic layer turns these into a probability.
 
-A threshold is then chosen for each language on texts kept out of training, and
-the probability is rescaled so that the threshold always lies at 0.7.  The
+Three labelled texts of four train the network.  It starts from the log-odds of all
+their words; then every task trains a copy on its share of the texts, and the copies
+are averaged.  A threshold is chosen for each language on the other labelled texts,
+and the probability is rescaled so that the threshold always lies at 0.7.  The
 language is predicted from the text itself.
 """
 
@@ -15,25 +17,38 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailspark.llm import language_id
 from retailspark.llm.arrow import keep_rows, map_rows
-from retailspark.llm.folds import held_out, sampled, training_rows
+from retailspark.llm.folds import held_out, training_rows
 from retailspark.llm.stored import stored
 from retailspark.sources.tables import read_table
 
-#: Labelled documents in the training sample, half of them toxic where there are enough.
-SAMPLE_DOCS = 5000
+#: Texts that are worth a task of their own in training, and the most tasks.
+TASK_TEXTS, TASKS = 4000, 64
+#: Words whose texts a task holds at a time while it goes over them repeatedly.
+HELD_WORDS = 2_000_000
+#: Few texts are gone over up to six times, many once.
+STEPS, PASSES = 30_000, (1, 6)
 HASH_BITS = 20
 DIM, FILTERS, WIDTHS = 8, 8, (1, 2, 3)
 CUT = 0.7
+SURE = 0.01
 CACHE_WORDS = 200_000
-WORDS = re.compile(r"[^\W_]+")
+WORDS = re.compile(r"\w+")
+
+
+def words_of(text: str | None) -> list[str]:
+    """Runs of letters and digits in lower case."""
+    return WORDS.findall((text or "").replace("_", " ").lower())
 
 
 def word_features(word: str) -> tuple[int, int, int]:
@@ -43,9 +58,15 @@ def word_features(word: str) -> tuple[int, int, int]:
             zlib.crc32(word[-4:].encode() + b">") & mask)
 
 
-def text_features(text: str | None) -> np.ndarray:
-    """One row of three buckets per word of the whole text."""
-    return np.array([word_features(w) for w in WORDS.findall((text or "").lower())], np.int32).reshape(-1, 3)
+def text_features(text: str | None, known: dict[str, tuple[int, int, int]]) -> np.ndarray:
+    """One row of three buckets per word of the whole text; ``known`` caches words."""
+    words = words_of(text)
+    if len(known) > CACHE_WORDS:
+        known.clear()
+    for word in set(words):
+        if word not in known:
+            known[word] = word_features(word)
+    return np.fromiter(chain.from_iterable(map(known.__getitem__, words)), np.int32, 3 * len(words)).reshape(-1, 3)
 
 
 @dataclass
@@ -59,10 +80,12 @@ class ConvNet:
     dense: np.ndarray
     offset: float
 
+    def __post_init__(self) -> None:
+        self.places = np.zeros(1 << HASH_BITS, np.int32)
+        self.places[self.buckets] = np.arange(1, len(self.buckets) + 1)
+
     def rows(self, features: np.ndarray) -> np.ndarray:
-        at = np.searchsorted(self.buckets, features)
-        at[at == len(self.buckets)] = 0
-        return np.where(self.buckets[at] == features, at + 1, 0)
+        return self.places[features]
 
     def pooled(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Strongest answer of every filter over ``words`` (padded) and its place."""
@@ -79,26 +102,35 @@ class ConvNet:
         answer, _ = self.pooled(words)
         return float(1 / (1 + np.exp(-np.clip(np.maximum(answer, 0) @ self.dense + self.offset, -30, 30))))
 
+    def table(self) -> np.ndarray:
+        """All weights in rows of ``DIM``, the embeddings last."""
+        small = np.concatenate([*(k.ravel() for k in self.kernels), self.bias, self.dense, [self.offset]])
+        return np.concatenate((np.pad(small, (0, -len(small) % DIM)).reshape(-1, DIM), self.embed)).astype(np.float32)
+
+    def with_table(self, table: np.ndarray) -> ConvNet:
+        """The network with the weights that ``table`` gave."""
+        small, embed = table[:-len(self.embed)].ravel(), table[-len(self.embed):]
+        ends = np.cumsum([k.size for k in self.kernels] + [len(self.bias), len(self.dense)])
+        *kernels, bias, dense, rest = np.split(small, ends)
+        return ConvNet(self.buckets, embed, [k.reshape(old.shape) for k, old in zip(kernels, self.kernels)],
+                       bias, dense, float(rest[0]))
+
 
 def padded(words: np.ndarray) -> np.ndarray:
     edge = np.zeros((max(WIDTHS) - 1, words.shape[1]), words.dtype)
     return np.concatenate((edge, words, edge))
 
 
-def train(texts: list[np.ndarray], labels: np.ndarray, rounds: int = 6, rate: float = 0.05, seed: int = 7) -> ConvNet:
-    """Fit the network with Adagrad, one text at a time.
+def untrained(buckets: np.ndarray, seen: np.ndarray, size: np.ndarray, seed: int = 7) -> ConvNet:
+    """A network for ``buckets``, each in ``seen`` of the ``size`` texts of both classes.
 
     The first coordinate of an embedding starts at the smoothed log-odds of its
     bucket, so that max pooling looks at telling words from the first step on.
     """
     rng = np.random.default_rng(seed)
-    buckets = np.unique(np.concatenate([np.unique(t) for t in texts] or [np.zeros(0, np.int32)]))
     if not len(buckets):
-        buckets = np.zeros(1, np.int32)
-    seen = np.zeros((2, len(buckets)))
-    for text, label in zip(texts, labels):
-        seen[int(label), np.searchsorted(buckets, np.unique(text))] += 1
-    size = np.bincount(labels.astype(int), minlength=2)[:, None]
+        buckets, seen = np.zeros(1, np.int32), np.zeros((2, 1))
+    size = size[:, None]
     share = (seen + 10 * size / size.sum()) / size
     embed = np.zeros((len(buckets) + 1, DIM), np.float32)
     embed[1:, 0] = np.log(share[1] / share[0]) / 3
@@ -107,8 +139,17 @@ def train(texts: list[np.ndarray], labels: np.ndarray, rounds: int = 6, rate: fl
                   rng.normal(0, 0.3, FILTERS * len(WIDTHS)).astype(np.float32), 0.0)
     for kernel in net.kernels:
         kernel[:, 0] = np.abs(kernel[:, 0])
-    sums = {"embed": np.full_like(embed, 1e-3), "bias": np.full_like(net.bias, 1e-3),
+    return net
+
+
+def gradient_sums(net: ConvNet) -> dict:
+    return {"embed": np.full_like(net.embed, 1e-3), "bias": np.full_like(net.bias, 1e-3),
             "dense": np.full_like(net.dense, 1e-3), "kernels": [np.full_like(k, 1e-3) for k in net.kernels]}
+
+
+def train(net: ConvNet, sums: dict, texts: list[np.ndarray], labels: list[int], rounds: int, rng: np.random.Generator,
+          rate: float = 0.05) -> None:
+    """Improve ``net`` with Adagrad, one text at a time; ``sums`` carries over to the next texts."""
     ids = [padded(net.rows(t)) for t in texts]
     for _ in range(rounds):
         for i in rng.permutation(len(ids)):
@@ -117,6 +158,8 @@ def train(texts: list[np.ndarray], labels: np.ndarray, rounds: int = 6, rate: fl
             active = np.maximum(answer, 0)
             p = 1 / (1 + np.exp(-np.clip(active @ net.dense + net.offset, -30, 30)))
             error = np.float32(p - labels[i])
+            if abs(error) < SURE:  # its gradient would change next to nothing
+                continue
             back = error * net.dense * (answer > 0)
             step = error * active
             sums["dense"] += step * step
@@ -137,18 +180,18 @@ def train(texts: list[np.ndarray], labels: np.ndarray, rounds: int = 6, rate: fl
                         rows = rows[rows > 0]
                         sums["embed"][rows] += spread[f] ** 2
                         net.embed[rows] -= rate * spread[f] / np.sqrt(sums["embed"][rows])
-    return net
 
 
-def best_cut(scores: np.ndarray, labels: np.ndarray) -> float:
+def best_cut(scores: np.ndarray, labels: np.ndarray, texts: np.ndarray) -> float:
     """Threshold with the highest share of right answers in both classes, in the
-    middle of the widest gap where several are equally good."""
-    order = np.argsort(scores)
-    s, y = scores[order], labels[order]
-    clean_below = np.concatenate(([0], np.cumsum(y == 0))) / max((y == 0).sum(), 1)
-    toxic_above = 1 - np.concatenate(([0], np.cumsum(y == 1))) / max((y == 1).sum(), 1)
+    middle of the widest gap where several are equally good.
+
+    ``texts`` is the number of texts with each score and label.
+    """
+    s, at = np.unique(scores, return_inverse=True)
+    clean, toxic = (np.concatenate(([0], np.cumsum(np.bincount(at, texts * (labels == c), len(s))))) for c in (0, 1))
     edges = np.concatenate(([0.0], s, [1.0]))
-    gain = clean_below + toxic_above
+    gain = clean / max(clean[-1], 1) + 1 - toxic / max(toxic[-1], 1)
     good = np.flatnonzero(gain >= gain.max() - 1e-12)
     at = good[np.argmax(edges[good + 1] - edges[good])]
     return float(np.clip((edges[at] + edges[at + 1]) / 2, 0.02, 0.98))
@@ -168,7 +211,7 @@ class ToxicityModel:
         """Embedded words of the whole text, through a bounded word cache."""
         if self.vectors is None or len(self.words) > CACHE_WORDS:
             self.words, self.vectors, self.filled = {}, np.zeros((1024, DIM), np.float32), 1
-        tokens = WORDS.findall((text or "").lower())
+        tokens = words_of(text)
         fresh = [w for w in set(tokens) if w not in self.words]
         if fresh:
             rows = self.net.rows(np.array([word_features(w) for w in fresh], np.int32))
@@ -183,7 +226,7 @@ class ToxicityModel:
         return padded(self.vectors[np.fromiter(map(self.words.__getitem__, tokens), np.int64, len(tokens))])
 
     def score(self, text: str | None) -> float:
-        if self.net is None or not WORDS.search(text or ""):
+        if self.net is None or not WORDS.search((text or "").replace("_", " ")):
             return 0.0
         p = self.net.probability(self.embedded(text))
         cut = self.cut
@@ -192,50 +235,105 @@ class ToxicityModel:
         return CUT * p / cut if p < cut else CUT + (1 - CUT) * (p - cut) / (1 - cut)
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> ToxicityModel:
-    """Fit on a hash sample of about ``sample_docs`` rows of ``docs`` that
-    ``labels`` (``doc_id``, ``toxic``) marks as 0 or 1.
+def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Fit on every row of ``docs`` that ``labels`` (``doc_id``, ``toxic``) marks as 0 or 1.
 
     Null labels and null texts teach nothing.  If a class is missing, the model
     scores every text 0.
     """
     marks = (labels.filter(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
-             .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-    picked = F.broadcast(stored(sampled(marks, "toxic", sample_docs)))  # no more rows than ``sample_docs`` says
-    rows = docs.filter(F.col("text").isNotNull()).select("doc_id", "text").join(picked, "doc_id")
+             .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")))
+    # The labels grow with the documents, so they are never broadcast.
+    rows = stored(docs.filter(F.col("text").isNotNull()).select("doc_id", "text").join(marks.hint("merge"), "doc_id")
+                  .withColumn("kept_out", F.pmod(F.xxhash64("doc_id", F.lit("threshold")), F.lit(4)) == 3))
+    languages = language_id.fit(docs)
+    sizes = np.zeros((2, 2), np.int64)
+    for r in rows.groupBy("kept_out", "toxic").agg(F.count("*").alias("n")).collect():
+        sizes[int(r.kept_out), r.toxic] = r.n
+    if not sizes.sum(0).all():
+        return ToxicityModel(None, languages)
+    taught = judged = rows
+    if sizes.all():
+        taught, judged, size = rows.filter("NOT kept_out"), rows.filter("kept_out"), sizes[0]
+    else:
+        size = sizes.sum(0)
+    return with_thresholds(judged, fit_network(taught, size), languages)
+
+
+def word_counts(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All buckets of the texts, and in how many texts of both classes each occurs."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, known = np.zeros((2, 1 << HASH_BITS), np.int64), {}
+        for batch in batches:
+            for text, toxic in zip(*(c.to_pylist() for c in batch.columns)):
+                seen[toxic, np.unique(text_features(text, known))] += 1
+        found = np.flatnonzero(seen.any(0))
+        yield pa.RecordBatch.from_arrays([pa.array(found), *map(pa.array, seen[:, found])], ["bucket", "clean", "toxic"])
+
+    sums = (rows.select("text", "toxic").mapInArrow(count, "bucket long, clean long, toxic long")
+            .groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toArrow().sort_by("bucket"))
+    return sums["bucket"].to_numpy().astype(np.int32), np.array([sums["clean"].to_numpy(), sums["toxic"].to_numpy()])
+
+
+def fit_network(rows: DataFrame, size: np.ndarray) -> ConvNet:
+    """Train on all ``rows``, ``size`` of each class.
+
+    Every task trains a copy of the network on its texts.  A weight becomes the mean
+    of the copies that changed it, by their number of texts.
+    """
+    start = untrained(*word_counts(rows), size)
+    total = int(size.sum())
+    passes = int(np.clip(STEPS // total, *PASSES))
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = start.table()
+        net, rng, known, seen = start.with_table(before.copy()), np.random.default_rng(7), {}, 0
+        sums, texts, labels, held = gradient_sums(net), [], [], 0
+        for batch in batches:
+            for text, toxic in zip(*(c.to_pylist() for c in batch.columns)):
+                texts.append(text_features(text, known))
+                labels.append(toxic)
+                seen, held = seen + 1, held + len(texts[-1])
+                if held >= HELD_WORDS:
+                    train(net, sums, texts, labels, passes, rng)
+                    texts, labels, held = [], [], 0
+        train(net, sums, texts, labels, passes, rng)
+        if seen:
+            after = net.table()
+            changed = np.flatnonzero((after != before).any(1))
+            yield pa.RecordBatch.from_arrays([pa.array(changed), pa.array(np.full(len(changed), seen)),
+                                              *map(pa.array, after[changed].T)], ["place", "n", *weights])
+
+    weights = [f"w{i}" for i in range(DIM)]
+    shares = (rows.repartition(min(TASKS, -(-total // TASK_TEXTS)), "doc_id").sortWithinPartitions("doc_id", "text")
+              .select("text", "toxic"))
+    means = (shares.mapInArrow(learn, ", ".join(["place long", "n long", *(f"{w} float" for w in weights)])).groupBy("place")
+             .agg(*((F.sum(F.col(w) * F.col("n")) / F.sum("n")).cast("float").alias(w) for w in weights)).toArrow())
+    table = start.table()
+    table[means["place"].to_numpy()] = np.stack([means[w].to_numpy() for w in weights], 1)
+    return start.with_table(table)
+
+
+def with_thresholds(rows: DataFrame, net: ConvNet, languages: language_id.LanguageModel) -> ToxicityModel:
+    """The model with thresholds from all ``rows``, overall and for each language with enough of both classes."""
+    model = ToxicityModel(net, languages)
 
     def make():
-        def step(doc_id, text, toxic):
-            return {"doc_id": doc_id, "toxic": toxic, "lang": [languages.predict(t)[0] for t in text],
-                    "words": [text_features(t).tobytes() for t in text]}
+        def step(text, toxic):
+            return {"toxic": toxic, "lang": [languages.predict(t)[0] for t in text],
+                    "score": [round(net.probability(model.embedded(t)), 4) for t in text]}
         return step
 
-    languages = language_id.fit(docs)
-    sample = map_rows(rows.select("doc_id", "text", "toxic"), make,
-                      "doc_id long, toxic int, lang string, words binary").collect()
-    sample.sort(key=lambda r: (r.doc_id, bytes(r.words)))
-    return fit_words([np.frombuffer(r.words, np.int32).reshape(-1, 3) for r in sample],
-                     np.array([r.toxic for r in sample]), [r.lang for r in sample], languages)
-
-
-def fit_words(texts: list[np.ndarray], labels: np.ndarray, langs: list[str],
-              languages: language_id.LanguageModel) -> ToxicityModel:
-    """Train on three texts of four and choose the thresholds on the fourth."""
-    if len(set(labels.tolist())) < 2:
-        return ToxicityModel(None, languages)
-    check = np.arange(len(texts)) % 4 == 3
-    if len(set(labels[check].tolist())) < 2:
-        check[:] = False
-    net = train([t for t, c in zip(texts, check) if not c], labels[~check])
-    judged = check if check.any() else ~check
-    scores = np.array([net.probability(padded(net.embed[net.rows(t)].sum(1))) for t, c in zip(texts, judged) if c])
-    truth, spoken = labels[judged], np.array(langs, dtype=object)[judged]
-    model = ToxicityModel(net, languages, best_cut(scores, truth))
+    found = (map_rows(rows.select("text", "toxic"), make, "toxic int, lang string, score double")
+             .groupBy("lang", "score", "toxic").agg(F.count("*").alias("n")).collect())
+    scores, truth, n = (np.array([r[c] for r in found]) for c in ("score", "toxic", "n"))
+    spoken = np.array([r.lang for r in found], dtype=object)
+    cut, language_cut = best_cut(scores, truth, n), {}
     for lang in sorted(set(spoken)):
         here = spoken == lang
-        if min((truth[here] == 0).sum(), (truth[here] == 1).sum()) >= 20:
-            model.language_cut[lang] = best_cut(scores[here], truth[here])
-    return model
+        if min(n[here & (truth == c)].sum() for c in (0, 1)) >= 20:
+            language_cut[lang] = best_cut(scores[here], truth[here], n[here])
+    return ToxicityModel(net, languages, cut, language_cut)
 
 
 def score_texts(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -42,6 +42,13 @@ def test_toxicity_without_labels_scores_zero(spark, odd_documents):
     assert {r.score for r in toxicity.score_texts(odd_documents, toxicity.fit(odd_documents, labels)).collect()} == {0.0}
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    docs = spark.range(8000).selectExpr("id AS doc_id", "concat('kind', id, ' words') AS text", "'en' AS lang", "'a' AS source")
+    model = toxicity.fit(docs, docs.selectExpr("doc_id", "CAST(doc_id % 2 AS INT) AS toxic"))
+    whole_words = np.array([toxicity.word_features(f"kind{i}")[0] for i in range(8000)])
+    assert (model.net.rows(whole_words) > 0).mean() > 0.7  # one text of four sets the thresholds
+
+
 def test_mix_reaches_its_targets(spark, odd_documents, no_documents):
     docs = spark.range(3000).selectExpr("id AS doc_id", "repeat('w ', CAST(1 + pmod(hash(id), 90) AS INT)) AS text",
                                         "CASE WHEN id % 3 = 0 THEN 'a' WHEN id % 50 = 1 THEN NULL ELSE 'b' END AS source")
