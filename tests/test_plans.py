@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from retailspark.operators.demand import segment_traffic
 from retailspark.plans import customers, demand, reports
 
 
@@ -49,3 +50,11 @@ def test_invoice_order_is_split_by_customer_and_day(spark, small):
     keys = [{k.split("#")[0].strip() for k in ks.split(",")}
             for ks in re.findall(r"Window \[.*?\], \[([^\]]*)\]", plan)]
     assert {"CustomerID", "_day"} in keys
+
+
+def test_lines_shrink_to_invoices_before_they_meet_segments(spark):
+    lines = spark.sql("SELECT TIMESTAMP_NTZ'2023-01-02 10:00:00' InvoiceDate, id % 2 CustomerID, string(id % 6) InvoiceNo FROM range(600)")
+    traffic = segment_traffic(lines, spark.sql("SELECT 1L CustomerID, 0 cluster"), [0, 1])
+    assert sorted((r["cluster"], r["invoices"]) for r in traffic.collect()) == [(0, 3), (1, 0)]
+    joined = traffic._jdf.queryExecution().optimizedPlan().toString().split("Join Inner")[1]
+    assert joined.splitlines()[1].split("- ")[1].startswith("Aggregate [")
