@@ -20,8 +20,12 @@ _KEY_SEP = "\u0001"
 
 def baskets(lines: DataFrame, min_items: int = 2, keys: tuple[str, ...] = ()) -> DataFrame:
     """Per invoice the sorted distinct descriptions whose summed quantity is
-    at least 1; keeps baskets with ``min_items`` or more."""
-    per_item = lines.groupBy(*keys, "InvoiceNo", "Description") \
+    at least 1; keeps baskets with ``min_items`` or more.
+
+    One shuffle by invoice serves both aggregations.
+    """
+    per_item = lines.select(*keys, "InvoiceNo", "Description", "Quantity").repartition(*keys, "InvoiceNo") \
+        .groupBy(*keys, "InvoiceNo", "Description") \
         .agg(F.sum("Quantity").alias("_q")).filter(F.col("_q") >= 1)
     return per_item.groupBy(*keys, "InvoiceNo") \
         .agg(F.array_sort(F.collect_list("Description")).alias("items")) \

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from retailspark.operators import basket, filters
 from retailspark.operators.cleaning import drop_defects
-from retailspark.plans.cleaning import CLEANED_LINES_CTE, cleaned_lines, stored_lines
+from retailspark.plans.cleaning import CLEANED_LINES_CTE, described_lines, stored_lines
 from retailspark.plans.reports import _sql_list
 from retailspark.schema import NON_MERCHANDISE_CODES
 from retailspark.session import scratch_path, stored
@@ -29,7 +29,7 @@ HAVING count(*) / any_value(n.total) >= 0.01"""
 
 def merchandise_baskets(spark: SparkSession, root: str) -> DataFrame:
     """Baskets of the merchandise lines of identified customers."""
-    return basket.baskets(filters.merchandise_only(cleaned_lines(spark, root)))
+    return basket.baskets(filters.merchandise_only(described_lines(spark, root)))
 
 
 def frequent_itemset_table(spark: SparkSession, root: str, min_support: float = 0.005) -> DataFrame:
@@ -73,7 +73,7 @@ def basket_analysis_job(spark: SparkSession, root: str) -> DataFrame:
 
 def country_pair_rule_table(spark: SparkSession, root: str, min_support: float = 0.02) -> DataFrame:
     """Rules between two products within each invoice's country."""
-    merch = filters.merchandise_only(cleaned_lines(spark, root))
+    merch = filters.merchandise_only(described_lines(spark, root))
     located = basket.baskets(merch).join(basket.invoice_countries(merch), "InvoiceNo")
     return basket.pair_rules(located, "Country", min_support)
 
@@ -81,7 +81,7 @@ def country_pair_rule_table(spark: SparkSession, root: str, min_support: float =
 def recommendation_table(spark: SparkSession, root: str, min_support: float = 0.005, n: int = 5) -> DataFrame:
     """Products that customers have not bought yet but that often share a basket
     with products they have."""
-    merch = stored(filters.merchandise_only(cleaned_lines(spark, root)))
+    merch = stored(filters.merchandise_only(described_lines(spark, root)))
     return basket.recommend(merch, basket.product_rules(basket.baskets(merch), min_support), n)
 
 
@@ -120,7 +120,7 @@ WHERE both_n * 50 >= total AND both_n * total >= a.n * c.n"""
 
 def monthly_pair_rule_table(spark: SparkSession, root: str, min_support: float = 0.03) -> DataFrame:
     """Rules between two products within each month, to see seasonal pairs."""
-    merch = filters.merchandise_only(cleaned_lines(spark, root))
+    merch = filters.merchandise_only(described_lines(spark, root))
     months = merch.groupBy("InvoiceNo").agg(F.trunc(F.min("InvoiceDate").cast("date"), "month").alias("month"))
     return basket.pair_rules(basket.baskets(merch).join(months, "InvoiceNo"), "month", min_support)
 

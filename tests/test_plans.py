@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from retailspark.operators import basket
 from retailspark.operators.demand import segment_traffic
 from retailspark.plans import customers, demand, reports
+from retailspark.plans.cleaning import described_lines, stored_lines
 
 
 def _plan(df) -> str:
@@ -52,6 +54,16 @@ def test_invoice_order_is_split_by_customer_and_day(spark, small):
     assert {"CustomerID", "_day"} in keys
 
 
+def test_a_small_lookup_of_descriptions_is_broadcast(spark, small):
+    plan = described_lines(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_baskets_are_built_in_one_shuffle(spark, small):
+    lines = stored_lines(spark, small)
+    assert basket.baskets(lines)._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def test_lines_shrink_to_invoices_before_they_meet_segments(spark):
     lines = spark.sql("SELECT TIMESTAMP_NTZ'2023-01-02 10:00:00' InvoiceDate, id % 2 CustomerID, string(id % 6) InvoiceNo FROM range(600)")
     traffic = segment_traffic(lines, spark.sql("SELECT 1L CustomerID, 0 cluster"), [0, 1])
