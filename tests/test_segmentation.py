@@ -127,3 +127,20 @@ def test_fit_of_customers_matches_all_pairs(spark):
         mates = (own == own[i]) & (np.arange(len(x)) != i)
         a, b = away[i][mates].mean() if mates.any() else None, min(away[i][own == c].mean() for c in set(own) - {own[i]})
         assert r["silhouette"] == pytest.approx((b - a) / max(a, b) if mates.any() else 0.0)
+
+
+def test_silhouette_sends_every_customer_on_once(spark):
+    pts = _points(spark, [[0.0, 0.0], [3.0, 0.0]], per=30, spread=1.0).withColumn("label_2", (F.col("CustomerID") % 2).cast("int"))
+    plan = segmentation.silhouette(pts, block_rows=6)._jdf.queryExecution().executedPlan().toString()
+    assert "CoGroup" not in plan
+    rng = np.random.default_rng(1)
+    a, b, members = rng.normal(size=(300, 3)), rng.normal(size=(270, 3)), np.eye(4)[rng.integers(0, 4, 270)]
+    away = np.sqrt(((a[:, None] - b) ** 2).sum(-1))
+    assert np.allclose(segmentation.distance_sums(a, b, members), away @ members)
+
+
+def test_silhouette_of_lone_customers_is_zero(spark):
+    rows = [(1, [0.0], 0, 0), (2, [1.0], 0, 0), (3, [5.0], 1, 0)]
+    labelled = spark.createDataFrame(rows, "CustomerID long, features array<double>, label_a int, label_b int")
+    got = {r["labelling"]: r["silhouette"] for r in segmentation.silhouette(labelled, block_rows=1).collect()}
+    assert got["label_a"] == pytest.approx((4 / 5 + 3 / 4) / 3) and got["label_b"] == 0.0
