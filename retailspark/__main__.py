@@ -38,7 +38,7 @@ def main(argv=None) -> None:
         run_date = dt.date.fromisoformat(args.run_date) if args.run_date else dt.date.today()
         segments.publish_and_segment(cleaning.cleaned_lines(spark, args.tables), args.out, run_date, args.force_train)
     elif args.job == "baskets":
-        basket.basket_analysis(cleaning.cleaned_lines(spark, args.tables), args.out)
+        basket.basket_analysis_job(spark, args.tables, args.out)
     elif args.job == "demand":
         demand.demand_features_job(spark, args.tables, args.out)
     elif args.job == "catalog":

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailspark.operators import basket, filters
-from retailspark.operators.cleaning import drop_defects
-from retailspark.plans.cleaning import CLEANED_LINES_CTE, described_lines, stored_lines
+from retailspark.operators.cleaning import apply_canonical_descriptions, drop_defects, standardize_lines
+from retailspark.plans.cleaning import CLEANED_LINES_CTE, canonical_description_table, described_lines
 from retailspark.plans.reports import _sql_list
 from retailspark.schema import NON_MERCHANDISE_CODES
 from retailspark.session import scratch_path, stored
+from retailspark.sources.tables import read_invoice_lines
 
 BASKETS_SQL = f"""WITH {CLEANED_LINES_CTE},
 merch AS (SELECT * FROM cleaned WHERE CustomerID <> 0
@@ -48,15 +49,21 @@ def frequent_item_table(spark: SparkSession, root: str) -> DataFrame:
     return basket.frequent_items(merchandise_baskets(spark, root), 0.01)
 
 
-def basket_analysis(lines: DataFrame, out_dir: str, min_support: float = 0.005) -> DataFrame:
+def basket_analysis(lines: DataFrame, out_dir: str, min_support: float = 0.005,
+                    descriptions: DataFrame | None = None) -> DataFrame:
     """Market-basket job over cleaned lines: drop defects, trim spend
     outliers (fences, then z-scores), keep merchandise, build baskets, mine
     itemsets and rules.  Writes ``itemsets`` and ``rules`` as Parquet under
-    ``out_dir`` and returns the rules read back."""
+    ``out_dir`` and returns the rules read back.
+
+    Lines that still carry their own descriptions come with the lookup of the
+    canonical ones.  It is joined after the trimming, which reads no description."""
     trimmed = lines.transform(drop_defects) \
         .transform(lambda d: filters.iqr_filter(d, "total_spend", 1.5)) \
         .transform(lambda d: filters.zscore_filter(d, "total_spend", 3.0)) \
         .transform(filters.merchandise_only)
+    if descriptions is not None:
+        trimmed = apply_canonical_descriptions(trimmed, descriptions)
     sets = basket.frequent_itemsets(basket.baskets(trimmed), min_support)
     sets_path = os.path.join(out_dir, "itemsets")
     sets.write.mode("overwrite").parquet(sets_path)
@@ -67,8 +74,10 @@ def basket_analysis(lines: DataFrame, out_dir: str, min_support: float = 0.005)
     return lines.sparkSession.read.parquet(rules_path)
 
 
-def basket_analysis_job(spark: SparkSession, root: str) -> DataFrame:
-    return basket_analysis(stored_lines(spark, root), scratch_path(spark, "basket-analysis"))
+def basket_analysis_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The job over the folder's landed lines, which are cheap to read once per statistic."""
+    return basket_analysis(standardize_lines(read_invoice_lines(spark, root)), out_dir or scratch_path(spark, "basket-analysis"),
+                           descriptions=stored(canonical_description_table(spark, root)))
 
 
 def country_pair_rule_table(spark: SparkSession, root: str, min_support: float = 0.02) -> DataFrame:

@@ -4,6 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from retailspark.operators import basket, itemsets
+from retailspark.operators.cleaning import standardize_lines
+from retailspark.plans import basket as plans
+from retailspark.plans.cleaning import canonical_description_table, stored_lines
+from retailspark.sources.tables import read_invoice_lines
 
 
 def _baskets(spark, item_lists):
@@ -107,3 +111,11 @@ def test_product_rules_equal_rules_from_formed_pairs(spark):
     one = _baskets(spark, lists).filter("size(items) > 1").withColumn("shop", F.lit(0))
     want = basket.pair_rules(one, "shop", 0.1).drop("shop").collect()
     assert want and sorted(basket.product_rules(one, 0.1).collect()) == sorted(want)
+
+
+def test_rules_are_the_same_with_descriptions_joined_last(spark, small, scratch):
+    lookup = canonical_description_table(spark, small)
+    own = standardize_lines(read_invoice_lines(spark, small))
+    late = plans.basket_analysis(own, f"{scratch}/late", 0.02, lookup)
+    first = plans.basket_analysis(stored_lines(spark, small), f"{scratch}/first", 0.02)
+    assert not late.isEmpty() and sorted(late.collect()) == sorted(first.collect())
