@@ -8,8 +8,11 @@ supports.
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from retailspark.operators.itemsets import frequent_sets
 
@@ -22,14 +25,57 @@ def baskets(lines: DataFrame, min_items: int = 2, keys: tuple[str, ...] = ()) ->
     """Per invoice the sorted distinct descriptions whose summed quantity is
     at least 1; keeps baskets with ``min_items`` or more.
 
-    One shuffle by invoice serves both aggregations.
+    Lines of an invoice mostly lie together, so every batch is gathered into one row
+    per invoice before the only shuffle.  After it, tasks join the parts of an invoice
+    and hold one batch and the products of one invoice at a time.
     """
-    per_item = lines.select(*keys, "InvoiceNo", "Description", "Quantity").repartition(*keys, "InvoiceNo") \
-        .groupBy(*keys, "InvoiceNo", "Description") \
-        .agg(F.sum("Quantity").alias("_q")).filter(F.col("_q") >= 1)
-    return per_item.groupBy(*keys, "InvoiceNo") \
-        .agg(F.array_sort(F.collect_list("Description")).alias("items")) \
-        .filter(F.size("items") >= min_items)
+    by = [*keys, "InvoiceNo"]
+    rows = lines.select(*by, "Description", F.col("Quantity").cast("long"))
+    key_fields = [rows.schema[c] for c in by]
+    items = StructField("items", ArrayType(StringType()))
+    parts = StructType([*key_fields, items, StructField("quantities", ArrayType(LongType()))])
+
+    def gather(batches):
+        for batch in batches:
+            yield from _per_invoice(pa.Table.from_batches([batch]), by).to_batches()
+
+    def join(batches):
+        rest = None
+        for batch in batches:
+            lines = _lines_of(pa.Table.from_batches([batch]), by)
+            whole = _per_invoice(lines if rest is None else pa.concat_tables([_lines_of(rest, by), lines]), by)
+            # The next batch may go on with the last invoice.
+            last = max(whole.num_rows - 1, 0)
+            rest = whole.slice(last)
+            yield from _bought(whole.slice(0, last), by).to_batches()
+        if rest is not None:
+            yield from _bought(rest, by).to_batches()
+
+    joined = (rows.mapInArrow(gather, parts).repartition(*by).sortWithinPartitions(*by)
+              .mapInArrow(join, StructType([*key_fields, items])))
+    return joined.filter(F.size("items") >= min_items).withColumn("items", F.sort_array("items"))
+
+
+def _per_invoice(lines: pa.Table, by: list[str]) -> pa.Table:
+    """One row per invoice, in order of appearance, with its products and their summed quantities."""
+    sums = lines.group_by([*by, "Description"], use_threads=False).aggregate([("Quantity", "sum")])
+    lists = sums.group_by(by, use_threads=False).aggregate([("Description", "list"), ("Quantity_sum", "list")])
+    return lists.select([*by, "Description_list", "Quantity_sum_list"]).rename_columns([*by, "items", "quantities"])
+
+
+def _lines_of(invoices: pa.Table, by: list[str]) -> pa.Table:
+    """The rows that ``_per_invoice`` has gathered."""
+    owner = pc.list_parent_indices(invoices["items"])
+    return pa.table([*(invoices[c].take(owner) for c in by), pc.list_flatten(invoices["items"]),
+                     pc.list_flatten(invoices["quantities"])], [*by, "Description", "Quantity"])
+
+
+def _bought(invoices: pa.Table, by: list[str]) -> pa.Table:
+    """Per invoice the products with a quantity of at least 1."""
+    lines = _lines_of(invoices, by)
+    lines = lines.filter(pc.and_(pc.greater_equal(lines["Quantity"], 1), pc.is_valid(lines["Description"])))
+    lists = lines.group_by(by, use_threads=False).aggregate([("Description", "list")])
+    return lists.select([*by, "Description_list"]).rename_columns([*by, "items"])
 
 
 def frequent_itemsets(basket_df: DataFrame, min_support: float = 0.005) -> DataFrame:
