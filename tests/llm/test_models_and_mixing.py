@@ -175,6 +175,14 @@ def test_runs_shared_by_few_pages_of_a_large_host(spark):
     assert not texts
 
 
+def test_neighbours_in_the_sorted_suffixes_of_all_tasks_share_runs(spark):
+    # Invented runs: one on very many pages, some on two, some several times on one page only.
+    suffixes = spark.range(30000).selectExpr("IF(id < 25000, 'menu', concat('run ', id div 2)) AS run", "id AS page").union(
+        spark.range(3000).selectExpr("concat('own ', id div 3) AS run", "id div 3 AS page"))
+    got = [r.run for r in page_text.shared_runs(suffixes.repartition(6)).collect()]
+    assert sorted(got) == sorted({"menu", *(f"run {n}" for n in range(12500, 15000))})
+
+
 def test_pipeline_stages(spark, small):
     import corpus_pipeline
 
